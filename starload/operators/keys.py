@@ -79,7 +79,10 @@ def assign_dense_keys(
     splits = [-math.inf, *cuts, math.inf]
 
     staged = df.withColumn("_lead", F.coalesce(lead_num, F.lit(-math.inf)))
-    bucketed = Bucketizer(splits=splits, inputCol="_lead", outputCol="_range").transform(staged)
+    if cuts:
+        bucketed = Bucketizer(splits=splits, inputCol="_lead", outputCol="_range").transform(staged)
+    else:
+        bucketed = staged.withColumn("_range", F.lit(0.0))
 
     counts = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).collect()
     offsets, running = [], 0

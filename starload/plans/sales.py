@@ -233,6 +233,21 @@ def write_calendar(store: TableStore, spark: SparkSession, calendar: tuple[dt.da
     return store.read("dw.dim_date")
 
 
+def load_fact_from_staged(
+    spark: SparkSession,
+    stg: dict[str, DataFrame],
+    store: TableStore,
+    calendar: tuple[dt.date, dt.date] = CALENDAR_2026,
+) -> DataFrame:
+    """Empty-load both dimensions from staged tables, write the calendar, then the fact."""
+    dim_c = write_dim_customer(store, merge_customers(empty_table(spark, DIM_CUSTOMER), stg["customers"]))
+    dim_p = write_dim_product(
+        store, merge_products(empty_table(spark, DIM_PRODUCT), stg["products"], stg["categories"])
+    )
+    dim_d = write_calendar(store, spark, calendar)
+    return build_fact(store, stg["order_items"], stg["order_headers"], dim_c, dim_p, dim_d, calendar_days(*calendar))
+
+
 def load_fact_sales(
     spark: SparkSession,
     source_dir: str,
@@ -241,24 +256,7 @@ def load_fact_sales(
 ) -> DataFrame:
     """Fully reload the sales fact from staged inputs, empty-loaded dimensions and a calendar."""
     store = _store(spark, root, "load_fact_sales")
-    stg_customers = staged(spark, source_dir, "customers")
-    dim_c = write_dim_customer(store, merge_customers(empty_table(spark, DIM_CUSTOMER), stg_customers))
-    dim_p = write_dim_product(
-        store,
-        merge_products(
-            empty_table(spark, DIM_PRODUCT), staged(spark, source_dir, "products"), staged(spark, source_dir, "categories")
-        ),
-    )
-    dim_d = write_calendar(store, spark, calendar)
-    return build_fact(
-        store,
-        staged(spark, source_dir, "order_items"),
-        staged(spark, source_dir, "order_headers"),
-        dim_c,
-        dim_p,
-        dim_d,
-        calendar_days(*calendar),
-    )
+    return load_fact_from_staged(spark, staged_sources(spark, source_dir), store, calendar)
 
 
 def load_fact_sales_wide_calendar(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -274,13 +272,16 @@ def load_warehouse_from(
     stg: dict[str, DataFrame],
     warehouse_root: str,
     calendar: tuple[dt.date, dt.date] = CALENDAR_2026,
+    full_checks: bool = False,
 ) -> TableStore:
     """Merge both dimensions, build the calendar and the fact, as one new warehouse version.
 
     The previous complete version (if any) supplies the dimensions to merge
     into; everything is written under a fresh version root that is marked
-    complete only after the fact is validated, so a stop at any point leaves
-    the previous version current and a rerun starts cleanly.
+    complete only after its checks pass, so a stop at any point leaves the
+    previous version current and a rerun starts cleanly.  Keys are checked on
+    every table; ``full_checks`` adds the not-null and reference checks of
+    ``warehouse_checks`` and refuses to publish if any count is above zero.
     """
     versions = WarehouseVersions(spark, warehouse_root)
     previous = versions.current()
@@ -291,10 +292,61 @@ def load_warehouse_from(
     dim_p = write_dim_product(nxt, merge_products(prev_p, stg["products"], stg["categories"]))
     dim_d = write_calendar(nxt, spark, calendar)
     build_fact(nxt, stg["order_items"], stg["order_headers"], dim_c, dim_p, dim_d, calendar_days(*calendar))
+    if full_checks:
+        failing = [r for r in warehouse_checks(nxt).collect() if r["violations"]]
+        if failing:
+            raise ValueError(f"warehouse load refused: {[tuple(r) for r in failing]}")
     versions.complete(nxt)
     return nxt
 
 
+def warehouse_checks(store: TableStore) -> DataFrame:
+    """Violating rows per (table, check, column) of a warehouse version.
+
+    primary_key counts rows whose key is null or repeated; unique counts rows
+    whose business key repeats; not_null counts null values; foreign_key
+    counts fact rows whose key has no dimension row.
+    """
+    t = {n: store.read(f"dw.{n}") for n in ("dim_date", "dim_customer", "dim_product", "fact_sales")}
+    parts = []
+
+    def add(table, check, column, rows: DataFrame):
+        parts.append(
+            rows.agg(F.count(F.lit(1)).alias("violations")).select(
+                F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), "violations"
+            )
+        )
+
+    def repeated_rows(df: DataFrame, key: str, nulls: bool) -> DataFrame:
+        counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        bad = (F.col("_n") > 1) & F.col(key).isNotNull()
+        if nulls:
+            bad = bad | F.col(key).isNull()
+        return counted.where(bad).select(F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))))
+
+    for table, key in (("dim_date", "date_sk"), ("dim_customer", "customer_sk"), ("dim_product", "product_sk"), ("fact_sales", "sale_sk")):
+        add(table, "primary_key", key, repeated_rows(t[table], key, True))
+    for table, key in (("dim_customer", "customer_id"), ("dim_product", "product_id")):
+        add(table, "unique", key, repeated_rows(t[table], key, False))
+    for c in FACT_COLUMNS:
+        add("fact_sales", "not_null", c, t["fact_sales"].where(F.col(c).isNull()))
+    for table, c in (("dim_customer", "full_name"), ("dim_product", "product_name"), ("dim_product", "unit_price")):
+        add(table, "not_null", c, t[table].where(F.col(c).isNull()))
+    for fk, dim in (("date_sk", "dim_date"), ("customer_sk", "dim_customer"), ("product_sk", "dim_product")):
+        add("fact_sales", "foreign_key", fk, t["fact_sales"].join(t[dim].select(fk), fk, "left_anti"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def validate_warehouse_output(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Full checks of one warehouse load; the load is published only if all are zero."""
+    root = warehouse_root or new_run_root(spark, "warehouse")
+    store = load_warehouse_from(spark, staged_sources(spark, source_dir), root, full_checks=True)
+    return warehouse_checks(store)
+
+
 def staged_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {t: staged(spark, source_dir, t) for t in STAGING}
 
@@ -325,3 +377,24 @@ def count_tables(store: TableStore, tables: list[str], namespace: str) -> DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def warehouse_fingerprints(store: TableStore) -> DataFrame:
+    """(table_name, row_count, fingerprint): sum of surrogate key * 7 + business key.
+
+    Equal fingerprints after a rerun show that no key was renumbered and no
+    row was lost or duplicated.
+    """
+    keys = [("dim_customer", "customer_sk", "customer_id"), ("dim_product", "product_sk", "product_id"), ("fact_sales", "sale_sk", "order_id")]
+    parts = []
+    for table, sk, bk in keys:
+        value = F.col(sk).cast("decimal(38,0)") * F.lit(7) + F.col(bk).cast("decimal(38,0)")
+        parts.append(
+            store.read(f"dw.{table}").agg(
+                F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,0)").alias("fingerprint")
+            ).select(F.lit(table).alias("table_name"), "row_count", "fingerprint")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

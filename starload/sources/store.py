@@ -123,6 +123,20 @@ class TableStore:
         self._fs.touch(f"{path}/{COMMITTED}")
         return path
 
+    def write_named(self, name: str, df: DataFrame, version: str) -> str:
+        """Write ``df`` as the version called ``version`` unless it is already committed.
+
+        Streaming writers name versions after their micro-batch, so a batch
+        replayed after a restart finds its version done, or rewrites a
+        half-written one, and never adds a second copy.
+        """
+        path = f"{self.table_path(name)}/{version}"
+        if self._fs.exists(f"{path}/{COMMITTED}"):
+            return path
+        df.write.mode("overwrite").parquet(path)
+        self._fs.touch(f"{path}/{COMMITTED}")
+        return path
+
     def write_empty(self, name: str, schema) -> str:
         return self.write(name, self.spark.createDataFrame([], schema))
 
