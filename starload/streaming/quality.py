@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +15,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from starload.sources.specs import STAGING
 from starload.sources.store import TableStore
 
+# Ship this module's per-group functions with the tasks, so executors need
+# no copy of the package on their import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CHECKS = ["rows", "null_key", "bad_quantity", "repeated_id"]
 DELTA_SCHEMA = "rows long, null_key long, bad_quantity long, repeated_id long"
 

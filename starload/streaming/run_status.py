@@ -11,9 +11,11 @@ so it is numbered when the log is read.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +23,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starload.operators.keys import assign_dense_keys
 
+# Ship this module's per-group functions with the tasks, so executors need
+# no copy of the package on their import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CALL_SCHEMA = (
     "call_id bigint, called_at timestamp_ntz, call_kind string, run_id string, "
     "pipeline_name string, status string, rows_copied bigint"
