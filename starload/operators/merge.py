@@ -12,24 +12,28 @@ class KeyViolation(ValueError):
     """A merge or load input whose business key is null or repeated."""
 
 
-def key_problems(df: DataFrame, key: str) -> tuple[int, int]:
-    """(rows with a null key, key values on more than one row), in one aggregation."""
-    row = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(
-            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias("nulls"),
-            F.count(F.when(F.col(key).isNotNull() & (F.col("_n") > 1), True)).alias("repeats"),
-        )
-        .first()
-    )
-    return int(row["nulls"]), int(row["repeats"])
+def require_unique_key(df: DataFrame, key: str, what: str) -> None:
+    require_unique_keys(df, [key], what)
 
 
-def require_unique_key(df: DataFrame, key: str, what: str) -> None:
-    nulls, repeats = key_problems(df, key)
-    if nulls or repeats:
-        raise KeyViolation(f"{what}: {nulls} row(s) with null {key}, {repeats} {key} value(s) repeated")
+def require_unique_keys(df: DataFrame, keys: list[str], what: str) -> None:
+    """Raise KeyViolation unless every column in ``keys`` is non-null and unique.
+
+    All columns are checked in one aggregation: a column is a key when its
+    non-null count equals the row count and its distinct count equals both.
+    """
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for k in keys:
+        aggs += [F.count(F.col(k)).alias(f"_nn_{k}"), F.countDistinct(F.col(k)).alias(f"_nd_{k}")]
+    row = df.agg(*aggs).first()
+    problems = []
+    for k in keys:
+        nulls = row["_rows"] - row[f"_nn_{k}"]
+        repeats = row[f"_nn_{k}"] - row[f"_nd_{k}"]
+        if nulls or repeats:
+            problems.append(f"{nulls} row(s) with null {k}, {repeats} extra row(s) repeating a {k}")
+    if problems:
+        raise KeyViolation(f"{what}: " + "; ".join(problems))
 
 
 def scd1_merge(

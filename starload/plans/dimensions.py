@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.conform import apply_defaults, conform
-from starload.operators.merge import classify_changes, require_unique_key
+from starload.operators.merge import classify_changes
 from starload.plans.sales import (
     CUSTOMER_ATTRS,
     PRODUCT_ATTRS,
@@ -42,9 +42,7 @@ def staged_batch(updates: DataFrame, batch_no: int, table: str) -> DataFrame:
 def merge_customer_batches(store: TableStore, dim: DataFrame, updates: DataFrame, batches: list[int]) -> DataFrame:
     """Merge customer batches strictly in order; each result is a new dimension version."""
     for b in batches:
-        batch = staged_batch(updates, b, "customers")
-        require_unique_key(batch, "customer_id", f"customer batch {b}")
-        dim = write_dim_customer(store, merge_customers(dim, batch))
+        dim = write_dim_customer(store, merge_customers(dim, staged_batch(updates, b, "customers")))
     return dim
 
 
@@ -52,9 +50,7 @@ def merge_product_batches(
     store: TableStore, dim: DataFrame, updates: DataFrame, categories: DataFrame, batches: list[int]
 ) -> DataFrame:
     for b in batches:
-        batch = staged_batch(updates, b, "products")
-        require_unique_key(batch, "product_id", f"product batch {b}")
-        dim = write_dim_product(store, merge_products(dim, batch, categories))
+        dim = write_dim_product(store, merge_products(dim, staged_batch(updates, b, "products"), categories))
     return dim
 
 

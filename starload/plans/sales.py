@@ -20,7 +20,7 @@ from starload.functions.temporal import date_key
 from starload.operators.calendar import build_dim_date, calendar_days
 from starload.operators.conform import conform
 from starload.operators.keys import assign_dense_keys
-from starload.operators.merge import require_unique_key, scd1_merge
+from starload.operators.merge import KeyViolation, require_unique_key, require_unique_keys, scd1_merge
 from starload.session import new_run_root
 from starload.sources.files import read_source
 from starload.sources.specs import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, STAGING
@@ -100,8 +100,7 @@ def product_rows(stg_products: DataFrame, stg_categories: DataFrame) -> DataFram
 
 
 def validate_dimension(dim: DataFrame, surrogate_key: str, business_key: str) -> None:
-    require_unique_key(dim, surrogate_key, f"dimension key {surrogate_key}")
-    require_unique_key(dim, business_key, f"dimension business key {business_key}")
+    require_unique_keys(dim, [surrogate_key, business_key], "dimension keys")
 
 
 def merge_customers(target: DataFrame, stg_customers: DataFrame) -> DataFrame:
@@ -193,13 +192,15 @@ def number_fact(lines: DataFrame) -> DataFrame:
 
 
 def validate_fact(fact: DataFrame) -> None:
-    require_unique_key(fact, "sale_sk", "fact key sale_sk")
-    nulls = fact.select(
-        *[F.count(F.when(F.col(c).isNull(), True)).alias(c) for c in FACT_COLUMNS if c != "line_total"]
+    """sale_sk unique and every column filled, checked in one aggregation."""
+    row = fact.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.countDistinct("sale_sk").alias("_keys"),
+        *[F.count(F.when(F.col(c).isNull(), True)).alias(c) for c in FACT_COLUMNS],
     ).first()
-    bad = {c: nulls[c] for c in nulls.asDict() if nulls[c]}
-    if bad:
-        raise ValueError(f"fact has null keys or measures: {bad}")
+    bad = {c: row[c] for c in FACT_COLUMNS if row[c]}
+    if bad or row["_keys"] != row["_rows"]:
+        raise KeyViolation(f"fact refused: null values {bad}, {row['_rows'] - row['_keys']} repeated sale_sk")
 
 
 def build_fact(

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.operators.merge import require_unique_key
 from starload.plans.dimensions import staged_batch
 from starload.plans.sales import merge_customers, write_dim_customer
 from starload.sources.store import TableStore
@@ -30,9 +29,7 @@ UPDATE_SCHEMA = (
 def _merge_complete(store: TableStore, rows: DataFrame, batches: list[int], tag: str) -> None:
     dim = store.read(DIM)
     for b in batches:
-        batch = staged_batch(rows, b, "customers")
-        require_unique_key(batch, "customer_id", f"customer batch {b}")
-        merged = merge_customers(dim, batch)
+        merged = merge_customers(dim, staged_batch(rows, b, "customers"))
         store.write_named(DIM, merged, f"{tag}-{b:06d}")
         dim = store.read(DIM)
 
