@@ -17,7 +17,9 @@ from starload.functions.money import line_total
 from starload.functions.temporal import date_key
 from starload.operators.calendar import build_dim_date, calendar_days
 from starload.operators.merge import require_unique_key
-from starload.plans.sales import CALENDAR_2026, customer_rows, fact_lines, product_rows, staged
+from starload.operators.conform import conform
+from starload.plans.sales import CALENDAR_2026, customer_rows, fact_lines, product_rows, raw_order_window, staged
+from starload.sources.specs import STAGING
 from starload.sources.files import read_source
 from starload.functions.temporal import epoch_micros
 
@@ -45,7 +47,7 @@ def report_lines(
     cal = build_dim_date(spark, *calendar)
     return fact_lines(
         staged(spark, source_dir, "order_items"),
-        staged(spark, source_dir, "order_headers"),
+        conform(read_source(spark, source_dir, "order_headers").where(raw_order_window(calendar)), STAGING["order_headers"]),
         customers,
         products,
         cal,

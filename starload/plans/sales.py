@@ -257,7 +257,7 @@ def load_fact_sales(
 ) -> DataFrame:
     """Fully reload the sales fact from staged inputs, empty-loaded dimensions and a calendar."""
     store = _store(spark, root, "load_fact_sales")
-    return load_fact_from_staged(spark, staged_sources(spark, source_dir), store, calendar)
+    return load_fact_from_staged(spark, staged_sources(spark, source_dir, calendar), store, calendar)
 
 
 def load_fact_sales_wide_calendar(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -348,14 +348,38 @@ def validate_warehouse_output(spark: SparkSession, source_dir: str, warehouse_ro
     return warehouse_checks(store)
 
 
-def staged_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {t: staged(spark, source_dir, t) for t in STAGING}
+def staged_sources(
+    spark: SparkSession, source_dir: str, calendar: tuple[dt.date, dt.date] | None = None
+) -> dict[str, DataFrame]:
+    """All five staged tables; with a calendar, orders outside it are skipped at the scan."""
+    out = {t: staged(spark, source_dir, t) for t in STAGING}
+    if calendar is not None:
+        raw = read_source(spark, source_dir, "order_headers").where(raw_order_window(calendar))
+        out["order_headers"] = conform(raw, STAGING["order_headers"])
+    return out
+
+
+def raw_order_window(calendar: tuple[dt.date, dt.date], column: str = "order_date"):
+    """Raw order times whose half-up rounding to seconds lands on a calendar day.
+
+    Rounding half up gives a day >= start exactly when raw >= start - 0.5 s,
+    and a day <= end exactly when raw < end + 1 day - 0.5 s.  Stated on the
+    raw column, the bound reaches the Parquet reader as a pushed filter, so
+    row groups outside the calendar are skipped; the fact would drop those
+    rows anyway.
+    """
+    half = dt.timedelta(milliseconds=500)
+    lo = dt.datetime.combine(calendar[0], dt.time()) - half
+    hi = dt.datetime.combine(calendar[1] + dt.timedelta(days=1), dt.time()) - half
+    c = F.col(column)
+    text = "%Y-%m-%d %H:%M:%S.%f"
+    return (c >= F.lit(lo.strftime(text)).cast("timestamp_ntz")) & (c < F.lit(hi.strftime(text)).cast("timestamp_ntz"))
 
 
 def load_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Entry point of the warehouse load; returns the new fact."""
     root = warehouse_root or new_run_root(spark, "warehouse")
-    store = load_warehouse_from(spark, staged_sources(spark, source_dir), root)
+    store = load_warehouse_from(spark, staged_sources(spark, source_dir, CALENDAR_2026), root)
     return store.read("dw.fact_sales")
 
 
