@@ -208,3 +208,42 @@ def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         *[F.count(F.when(F.col("reason") == r, True)).alias(r) for r in DROP_REASONS],
         F.coalesce(total, F.lit(0)).cast("decimal(24,2)").alias("fact_total"),
     )
+
+
+def order_extraction_lag(spark: SparkSession, source_dir: str, late_after_hours: float = 168.0) -> DataFrame:
+    """How long orders took to reach the extract, per order month.
+
+    lag is extracted_at minus the rounded order_date, in hours.  The 95th
+    percentile is the lateness a stream of order headers must allow for
+    before it closes a day.
+    """
+    heads = staged(spark, source_dir, "order_headers").where(
+        F.col("order_date").isNotNull() & F.col("extracted_at").isNotNull()
+    )
+    hours = (epoch_micros(F.col("extracted_at")) - epoch_micros(F.col("order_date"))) / 3.6e9
+    q = F.percentile_approx(hours.cast("double"), [0.5, 0.95], QUANTILE_ACCURACY)
+    return heads.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        q[0].alias("p50_hours"),
+        q[1].alias("p95_hours"),
+        F.count(F.when(hours > late_after_hours, True)).alias("late_orders"),
+    )
+
+
+def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each change of a product's list price from the loaded products through the later batches.
+
+    Batch 0 stands for the products table.  A window per product (a product
+    has one row per batch, so windows stay small) compares each price with the
+    one before it.
+    """
+    base = staged(spark, source_dir, "products").select("product_id", F.lit(0).alias("batch_no"), "unit_price")
+    updates = read_source(spark, source_dir, "product_updates").select(
+        "product_id", F.col("batch_no").cast("int"), F.col("unit_price").cast("decimal(12,2)")
+    )
+    prices = base.unionByName(updates).where(F.col("product_id").isNotNull())
+    w = Window.partitionBy("product_id").orderBy("batch_no")
+    with_prev = prices.withColumn("old_price", F.lag("unit_price").over(w))
+    return with_prev.where(F.col("old_price").isNotNull() & ~F.col("old_price").eqNullSafe(F.col("unit_price"))).select(
+        "product_id", "batch_no", "old_price", F.col("unit_price").alias("new_price")
+    )
