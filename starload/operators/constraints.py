@@ -60,6 +60,33 @@ def predicate_violations(df: DataFrame, predicate: Column) -> DataFrame:
     return df.where(~predicate)
 
 
+def lengths_violations(df: DataFrame, table: str, limits: list[tuple[str, int]], row_id: str) -> DataFrame:
+    """Over-long values of several columns in one scan: one row per (row, column)."""
+    found = F.array(
+        *[
+            F.when(F.char_length(F.col(c)) > n, F.struct(F.lit(c).alias("column_name"), F.char_length(F.col(c)).cast("int").alias("length")))
+            for c, n in limits
+        ]
+    )
+    return df.select(
+        F.col(row_id).cast("bigint").alias("row_id"), F.explode(F.filter(found, lambda x: x.isNotNull())).alias("_v")
+    ).select(F.lit(table).alias("table_name"), "_v.column_name", "row_id", "_v.length")
+
+
+def row_check_counts(df: DataFrame, table: str, checks: list[tuple[str, str, F.Column]]) -> DataFrame:
+    """Counts of several row-level checks in one scan and one aggregation.
+
+    ``checks`` holds (check_name, column_name, violated) triples; the result
+    has one (table_name, check_name, column_name, violations) row per check,
+    zeros included.
+    """
+    counts = df.agg(*[F.count(F.when(v, True)).alias(f"_c{i}") for i, (_, _, v) in enumerate(checks)])
+    pairs = ", ".join(f"'{name}', '{col}', _c{i}" for i, (name, col, _) in enumerate(checks))
+    return counts.selectExpr(f"stack({len(checks)}, {pairs}) AS (check_name, column_name, violations)").select(
+        F.lit(table).alias("table_name"), "check_name", "column_name", F.col("violations").cast("bigint")
+    )
+
+
 def length_violations(df: DataFrame, table: str, column: str, limit: int, row_id: str) -> DataFrame:
     """Values longer than ``limit`` characters (code points; white space counts)."""
     n = F.char_length(F.col(column))

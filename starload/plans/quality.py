@@ -10,9 +10,10 @@ from starload.operators.constraints import (
     decimal_overflow_violations,
     foreign_key_violations,
     key_violations,
-    length_violations,
+    lengths_violations,
     not_null_violations,
     predicate_violations,
+    row_check_counts,
 )
 from starload.operators.conform import conform
 from starload.session import new_run_root
@@ -110,48 +111,52 @@ def _overflow(items: DataFrame) -> DataFrame:
 
 
 def check_column_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Over-long values (one scan per table for all its columns) and overflowing line totals."""
     frames = []
     for t in SOURCE_TABLES:
-        df = read_source(spark, source_dir, t)
-        for col, n in STAGING[t].lengths():
-            frames.append(length_violations(df, t, col, n, _first_column(df)))
+        limits = STAGING[t].lengths()
+        if limits:
+            df = read_source(spark, source_dir, t)
+            frames.append(lengths_violations(df, t, limits, _first_column(df)))
     frames.append(_overflow(read_source(spark, source_dir, "order_items")))
     return _union(frames)
 
 
+def _overflowing(items_product) -> F.Column:
+    return items_product.isNotNull() & items_product.try_cast("decimal(14,2)").isNull()
+
+
 def data_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violation counts per (table, check, column), zeros included.
 
-    Every per-check count is an aggregation over one check; the union runs as
-    one Spark query, and checks with no violations still give a row because
-    the count of an empty input is 0.
+    Row-level checks (not null, allowed values, positive quantity, lengths,
+    overflow) are counted in one scan and one aggregation per table; key and
+    reference checks each need their own shuffle.  The union runs as one
+    Spark query.
     """
+    src = {t: read_source(spark, source_dir, t) for t in SOURCE_TABLES + ["copy_config", "run_log"]}
     frames = []
-
-    def add(table, check, column, violations: DataFrame):
-        frames.append(
-            violations.agg(F.count(F.lit(1)).alias("violations")).select(
-                F.lit(table).alias("table_name"),
-                F.lit(check).alias("check_name"),
-                F.lit(column).alias("column_name"),
-                "violations",
-            )
+    for t in SOURCE_TABLES:
+        checks = [("not_null", c, F.col(c).isNull()) for c in SOURCES[t].required()]
+        if t == "order_headers":
+            checks.append(("allowed_values", "status", F.col("status").isNotNull() & ~F.col("status").isin(list(ORDER_STATUSES))))
+        if t == "order_items":
+            checks.append(("positive", "quantity", F.col("quantity") <= 0))
+        checks += [("length", c, F.char_length(F.col(c)) > n) for c, n in STAGING[t].lengths()]
+        if t == "order_items":
+            checks.append(("overflow", "line_total", _overflowing(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price"))))
+        frames.append(row_check_counts(src[t], t, checks))
+
+    def counted(table, check, column, violations: DataFrame) -> DataFrame:
+        return violations.agg(F.count(F.lit(1)).alias("violations")).select(
+            F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), "violations"
         )
 
-    src = {t: read_source(spark, source_dir, t) for t in SOURCE_TABLES + ["copy_config", "run_log"]}
-    for t in SOURCE_TABLES:
-        for c in SOURCES[t].required():
-            add(t, "not_null", c, src[t].where(F.col(c).isNull()))
     for t, k in PRIMARY_KEYS:
-        add(t, "primary_key", k, key_violations(src[t], t, k))
+        frames.append(counted(t, "primary_key", k, key_violations(src[t], t, k)))
     for child, fk, parent, pk in REFERENCES:
-        add(child, "foreign_key", fk, foreign_key_violations(src[child], fk, src[parent], pk, fk, _first_column(src[child])))
-    add("order_headers", "allowed_values", "status", allowed_value_violations(src["order_headers"], "status", ORDER_STATUSES))
-    add("order_items", "positive", "quantity", predicate_violations(src["order_items"], F.col("quantity") > 0))
-    for t in SOURCE_TABLES:
-        for col, n in STAGING[t].lengths():
-            add(t, "length", col, length_violations(src[t], t, col, n, _first_column(src[t])))
-    add("order_items", "overflow", "line_total", _overflow(src["order_items"]))
+        orphans = foreign_key_violations(src[child], fk, src[parent], pk, fk, _first_column(src[child]))
+        frames.append(counted(child, "foreign_key", fk, orphans))
     return _union(frames)
 
 

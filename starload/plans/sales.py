@@ -19,6 +19,7 @@ from starload.functions.money import line_total
 from starload.functions.temporal import date_key
 from starload.operators.calendar import build_dim_date, calendar_days
 from starload.operators.conform import conform
+from starload.operators.constraints import row_check_counts
 from starload.operators.keys import assign_dense_keys
 from starload.operators.merge import KeyViolation, require_unique_key, require_unique_keys, scd1_merge
 from starload.session import new_run_root
@@ -329,10 +330,8 @@ def warehouse_checks(store: TableStore) -> DataFrame:
         add(table, "primary_key", key, repeated_rows(t[table], key, True))
     for table, key in (("dim_customer", "customer_id"), ("dim_product", "product_id")):
         add(table, "unique", key, repeated_rows(t[table], key, False))
-    for c in FACT_COLUMNS:
-        add("fact_sales", "not_null", c, t["fact_sales"].where(F.col(c).isNull()))
-    for table, c in (("dim_customer", "full_name"), ("dim_product", "product_name"), ("dim_product", "unit_price")):
-        add(table, "not_null", c, t[table].where(F.col(c).isNull()))
+    for table, cols in (("fact_sales", FACT_COLUMNS), ("dim_customer", ["full_name"]), ("dim_product", ["product_name", "unit_price"])):
+        parts.append(row_check_counts(t[table], table, [("not_null", c, F.col(c).isNull()) for c in cols]))
     for fk, dim in (("date_sk", "dim_date"), ("customer_sk", "dim_customer"), ("product_sk", "dim_product")):
         add("fact_sales", "foreign_key", fk, t["fact_sales"].join(t[dim].select(fk), fk, "left_anti"))
     out = parts[0]
