@@ -18,18 +18,13 @@ def round_to_seconds(ts: Column) -> Column:
     """Round a timestamp half up to whole seconds (.5 s goes up).
 
     The result is a ``timestamp_ntz``; rounding can carry into the next day,
-    month or year.  Built from field extraction on the zone-free value, so it
-    is the same in every session time zone.
+    month or year.  Computed on microseconds since the epoch of the zone-free
+    value: add half a second, floor to a whole second (``pmod`` keeps the
+    floor right before 1970), add back.  The same in every session time zone.
     """
-    shifted = ts.cast("timestamp_ntz") + F.expr("INTERVAL '0.5' SECOND")
-    return F.make_timestamp_ntz(
-        F.year(shifted),
-        F.month(shifted),
-        F.dayofmonth(shifted),
-        F.hour(shifted),
-        F.minute(shifted),
-        F.second(shifted),
-    )
+    shifted = epoch_micros(ts) + F.lit(500_000)
+    floored = shifted - F.pmod(shifted, F.lit(1_000_000))
+    return F.timestamp_add("MICROSECOND", floored, F.expr(_EPOCH_NTZ))
 
 
 def epoch_micros(ts: Column) -> Column:

@@ -47,10 +47,25 @@ def test_dense_keys_of_empty_input(spark):
 
 def test_round_half_up_crosses_into_next_year(spark):
     df = spark.createDataFrame(
-        [(ts("2026-12-31 23:59:59.500000"),), (ts("2026-12-31 23:59:59.499999"),), (None,)], "t timestamp_ntz"
+        [
+            (ts("2026-12-31 23:59:59.500000"),),
+            (ts("2026-12-31 23:59:59.499999"),),
+            (None,),
+            (ts("1969-12-31 23:59:59.400000"),),
+            (ts("1969-12-31 23:59:59.600000"),),
+        ],
+        "t timestamp_ntz",
     )
-    got = [r[0] for r in df.select(round_to_seconds(F.col("t"))).collect()]
-    assert got == [ts("2027-01-01 00:00:00"), ts("2026-12-31 23:59:59"), None]
+    rounded = df.select(round_to_seconds(F.col("t")).alias("r"))
+    assert rounded.schema["r"].dataType.typeName() == "timestamp_ntz"
+    got = [r[0] for r in rounded.collect()]
+    assert got == [
+        ts("2027-01-01 00:00:00"),
+        ts("2026-12-31 23:59:59"),
+        None,
+        ts("1969-12-31 23:59:59"),
+        ts("1970-01-01 00:00:00"),
+    ]
 
 
 def test_conform_cuts_pads_and_keeps_nulls(spark):
