@@ -43,6 +43,28 @@ def _as_sortable_double(dtype: T.DataType, c: Column) -> Column | None:
     return None
 
 
+def add_range_column(df: DataFrame, column: str, ranges: int, out: str) -> DataFrame:
+    """Add ``out``: the index of the quantile range holding ``column``.
+
+    The index never decreases as the value increases (nulls fall in the first
+    range), so every range is a contiguous slice of the ordering.  The cuts
+    are approximate quantiles, collected once as a short list, so every later
+    job sees the same ranges.  Columns that cannot be mapped to numbers get a
+    single range.
+    """
+    lead_num = _as_sortable_double(df.schema[column].dataType, F.col(column))
+    cuts: list[float] = []
+    if lead_num is not None and ranges > 1:
+        probs = [i / ranges for i in range(1, ranges)]
+        found = df.select(lead_num.alias("_lead")).approxQuantile("_lead", probs, 1.0 / (4 * ranges))
+        cuts = sorted({c for c in found if c is not None and not math.isnan(c) and not math.isinf(c)})
+    if not cuts:
+        return df.withColumn(out, F.lit(0.0))
+    staged = df.withColumn("_lead", F.coalesce(lead_num, F.lit(-math.inf)))
+    splits = [-math.inf, *cuts, math.inf]
+    return Bucketizer(splits=splits, inputCol="_lead", outputCol=out).transform(staged).drop("_lead")
+
+
 def default_ranges(df: DataFrame) -> int:
     return max(1, 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
@@ -65,24 +87,7 @@ def assign_dense_keys(
     if not order_by:
         raise ValueError("order_by must name at least one column")
     spark = df.sparkSession
-    ranges = ranges or default_ranges(df)
-    lead = order_by[0]
-    lead_num = _as_sortable_double(df.schema[lead].dataType, F.col(lead))
-
-    cuts: list[float] = []
-    if lead_num is not None and ranges > 1:
-        probs = [i / ranges for i in range(1, ranges)]
-        found = df.select(lead_num.alias("_lead")).approxQuantile("_lead", probs, 1.0 / (4 * ranges))
-        cuts = sorted({c for c in found if c is not None and not math.isnan(c) and not math.isinf(c)})
-    if lead_num is None:
-        lead_num = F.lit(0.0)
-    splits = [-math.inf, *cuts, math.inf]
-
-    staged = df.withColumn("_lead", F.coalesce(lead_num, F.lit(-math.inf)))
-    if cuts:
-        bucketed = Bucketizer(splits=splits, inputCol="_lead", outputCol="_range").transform(staged)
-    else:
-        bucketed = staged.withColumn("_range", F.lit(0.0))
+    bucketed = add_range_column(df, order_by[0], ranges or default_ranges(df), "_range")
 
     counts = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).collect()
     offsets, running = [], 0
@@ -98,4 +103,4 @@ def assign_dense_keys(
     numbered = bucketed.join(F.broadcast(offset_df), "_range").withColumn(
         key, (F.lit(start) + F.col("_offset") + F.row_number().over(w) - 1).cast(key_type)
     )
-    return numbered.drop("_lead", "_range", "_offset")
+    return numbered.drop("_range", "_offset")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.temporal import round_to_seconds
-from starload.operators.keys import assign_dense_keys
+from starload.operators.keys import add_range_column, assign_dense_keys, default_ranges
 
 LOG_COLUMNS = ["log_id", "run_id", "pipeline_name", "started_at", "finished_at", "status", "rows_copied"]
 LOG_SCHEMA = (
@@ -89,28 +89,57 @@ def close_runs(log: DataFrame, ends: DataFrame) -> DataFrame:
     )
 
 
-def replay_calls(calls: DataFrame) -> DataFrame:
+def replay_calls(calls: DataFrame, chunks: int | None = None) -> DataFrame:
     """A run log rebuilt from an empty log by applying every call in time order.
 
     One row per start call.  Each start looks only at the calls of its run
     that follow it, so an end that comes before a start does not touch it.
+
+    A single run may hold a large share of all calls, so the scan is
+    segmented: call times are cut into global quantile chunks; each
+    (run, chunk) is scanned on its own; each chunk's first closing end and
+    last end are carried back to earlier chunks of the same run through a
+    table with one row per (run, chunk).  No task holds a whole run.
     """
     is_end = F.col("call_kind") == "end"
-    after = (
-        Window.partitionBy("run_id")
+    closing = is_end & _closes(F.col("status"))
+    order = F.struct(*[F.col(c) for c in CALL_ORDER])
+    live = calls.where(F.col("call_kind").isin("start", "end")).select(
+        "call_kind", "run_id", "pipeline_name", "status", "rows_copied", *CALL_ORDER
+    )
+    ranges = chunks or default_ranges(live)
+    chunked = add_range_column(live, "called_at", ranges, "_chunk").withColumn("_end_v", _end_values())
+
+    within = (
+        Window.partitionBy("run_id", "_chunk")
         .orderBy(*[F.col(c).asc_nulls_first() for c in CALL_ORDER])
         .rowsBetween(Window.currentRow, Window.unboundedFollowing)
     )
-    scanned = calls.where(F.col("call_kind").isin("start", "end")).select(
+    starts = chunked.select(
         "call_kind",
         "run_id",
+        "_chunk",
         "pipeline_name",
         *CALL_ORDER,
-        F.first(F.when(is_end & _closes(F.col("status")), _end_values()), ignorenulls=True).over(after).alias("_close"),
-        F.last(F.when(is_end, _end_values()), ignorenulls=True).over(after).alias("_last"),
+        F.first(F.when(closing, F.col("_end_v")), ignorenulls=True).over(within).alias("_close_in"),
+        F.last(F.when(is_end, F.col("_end_v")), ignorenulls=True).over(within).alias("_last_in"),
+    ).where(F.col("call_kind") == "start")
+
+    # One row per (run, chunk) that holds any call; null orderings are skipped by min_by/max_by.
+    per_chunk = chunked.groupBy("run_id", "_chunk").agg(
+        F.min_by(F.col("_end_v"), F.when(closing, order)).alias("_chunk_close"),
+        F.max_by(F.col("_end_v"), F.when(is_end, order)).alias("_chunk_last"),
+    )
+    later = Window.partitionBy("run_id").orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
+    carried = per_chunk.select(
+        "run_id",
+        "_chunk",
+        F.first("_chunk_close", ignorenulls=True).over(later).alias("_close_after"),
+        F.last("_chunk_last", ignorenulls=True).over(later).alias("_last_after"),
     )
-    starts = scanned.where(F.col("call_kind") == "start").withColumn("_end", F.coalesce("_close", "_last"))
-    keyed = assign_dense_keys(starts.drop("_close", "_last"), "log_id", CALL_ORDER, start=1)
+    settled = starts.join(carried, ["run_id", "_chunk"], "left")
+    end = F.coalesce("_close_in", "_close_after", "_last_after", "_last_in")
+    keyed = assign_dense_keys(settled.withColumn("_end", end).drop("call_kind"), "log_id", CALL_ORDER, start=1)
     return keyed.select(
         "log_id",
         "run_id",

@@ -178,3 +178,65 @@ def test_plain_identifiers():
     assert is_plain_identifier("order_items") and is_plain_identifier("_x1")
     for bad in ["../x", "1abc", "a-b", "", None, "a.b", "ñ"]:
         assert not is_plain_identifier(bad)
+
+
+def _sequential_replay(rows):
+    """Apply calls one at a time, as the run-log procedures do (brute force)."""
+    log = []
+    for call_id, called_at, kind, run, pipe, status, n in sorted(rows, key=lambda r: (r[1], r[0])):
+        if kind == "start":
+            log.append({"run_id": run, "pipeline_name": pipe, "started_at": called_at, "finished_at": None, "status": "STARTED", "rows_copied": None})
+        elif kind == "end":
+            for row in log:
+                if row["run_id"] == run and row["status"] == "STARTED":
+                    row.update(finished_at=called_at, status=status, rows_copied=n)
+    return log
+
+
+def test_segmented_replay_equals_sequential_replay(spark):
+    import random
+
+    rnd = random.Random(7)
+    base = dt.datetime(2026, 1, 1)
+    rows = []
+    # Made-up calls: one very busy run, a few small ones, ends with odd statuses,
+    # ends before starts, repeated times and an unknown run.
+    for i in range(400):
+        run = "busy" if rnd.random() < 0.5 else f"r{rnd.randint(0, 12)}"
+        kind = rnd.choice(["start", "end", "end"])
+        status = rnd.choice(["SUCCESS", "FAILED", "STARTED", "success", None]) if kind == "end" else None
+        t = base + dt.timedelta(seconds=rnd.randint(0, 300))
+        rows.append((i + 1, t, kind, run, "p" if kind == "start" else None, status, rnd.choice([None, 5]) if kind == "end" else None))
+    rows.append((999, base, "end", "ghost", None, "SUCCESS", 1))
+    df = spark.createDataFrame(rows, CALL_SCHEMA)
+    expected = sorted(
+        (r["run_id"], r["started_at"], r["finished_at"], r["status"], r["rows_copied"]) for r in _sequential_replay(rows)
+    )
+    for chunks in (1, 3, 11):
+        got = replay_calls(df, chunks=chunks).collect()
+        assert sorted(r["log_id"] for r in got) == list(range(1, len(expected) + 1))
+        assert sorted((r["run_id"], r["started_at"], r["finished_at"], r["status"], r["rows_copied"]) for r in got) == expected
+
+
+def test_close_runs_equals_sequential_ends(spark):
+    import random
+
+    rnd = random.Random(11)
+    base = dt.datetime(2026, 2, 1)
+    log_rows = []
+    for i in range(60):
+        closed = rnd.random() < 0.3
+        log_rows.append(
+            (i + 1, f"r{rnd.randint(0, 20)}", "p", base, base if closed else None, "SUCCESS" if closed else "STARTED", 1 if closed else None)
+        )
+    ends = []
+    for i in range(150):
+        t = base + dt.timedelta(seconds=rnd.randint(1, 100))
+        ends.append((i + 1, t, "end", f"r{rnd.randint(0, 25)}", None, rnd.choice(["SUCCESS", "STARTED", "FAILED", None]), rnd.choice([None, 3])))
+    expected = {r[0]: dict(zip(["log_id", "run_id", "pipeline_name", "started_at", "finished_at", "status", "rows_copied"], r)) for r in log_rows}
+    for call_id, called_at, _, run, _, status, n in sorted(ends, key=lambda e: (e[1], e[0])):
+        for row in expected.values():
+            if row["run_id"] == run and row["status"] == "STARTED":
+                row.update(finished_at=called_at, status=status, rows_copied=n)
+    got = close_runs(spark.createDataFrame(log_rows, LOG_SCHEMA), spark.createDataFrame(ends, CALL_SCHEMA)).collect()
+    assert sorted(tuple(r) for r in got) == sorted(tuple(v.values()) for v in expected.values())
