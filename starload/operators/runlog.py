@@ -89,11 +89,12 @@ def close_runs(log: DataFrame, ends: DataFrame) -> DataFrame:
     )
 
 
-def replay_calls(calls: DataFrame, chunks: int | None = None) -> DataFrame:
-    """A run log rebuilt from an empty log by applying every call in time order.
+def settle_starts(calls: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Every start call with the end that settles its row (``_end``, null if none).
 
-    One row per start call.  Each start looks only at the calls of its run
-    that follow it, so an end that comes before a start does not touch it.
+    Columns: run_id, pipeline_name, called_at, call_id, _end.  Each start
+    looks only at the calls of its run that follow it, so an end that comes
+    before a start does not touch it.
 
     A single run may hold a large share of all calls, so the scan is
     segmented: call times are cut into global quantile chunks; each
@@ -139,13 +140,24 @@ def replay_calls(calls: DataFrame, chunks: int | None = None) -> DataFrame:
     )
     settled = starts.join(carried, ["run_id", "_chunk"], "left")
     end = F.coalesce("_close_in", "_close_after", "_last_after", "_last_in")
-    keyed = assign_dense_keys(settled.withColumn("_end", end).drop("call_kind"), "log_id", CALL_ORDER, start=1)
-    return keyed.select(
-        "log_id",
+    return settled.select("run_id", "pipeline_name", *CALL_ORDER, end.alias("_end"))
+
+
+def settled_log_columns(started_at_source: str = "called_at") -> list:
+    return [
         "run_id",
         "pipeline_name",
-        round_to_seconds(F.col("called_at")).alias("started_at"),
+        round_to_seconds(F.col(started_at_source)).alias("started_at"),
         F.col("_end.finished_at").alias("finished_at"),
         F.when(F.col("_end").isNull(), F.lit("STARTED")).otherwise(F.col("_end.status")).alias("status"),
         F.col("_end.rows_copied").alias("rows_copied"),
-    )
+    ]
+
+
+def replay_calls(calls: DataFrame, chunks: int | None = None) -> DataFrame:
+    """A run log rebuilt from an empty log by applying every call in time order.
+
+    One row per start call, log_id numbered in (called_at, call_id) order.
+    """
+    keyed = assign_dense_keys(settle_starts(calls, chunks), "log_id", CALL_ORDER, start=1)
+    return keyed.select("log_id", *settled_log_columns())

@@ -137,6 +137,16 @@ class TableStore:
         self._fs.touch(f"{path}/{COMMITTED}")
         return path
 
+    def read_all(self, name: str, schema=None) -> DataFrame:
+        """Every committed version together: the table as an append-only log of segments."""
+        base = self.table_path(name)
+        paths = [f"{base}/{v}" for v in self.committed_versions(name)]
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"table {name} has no committed segment under {self.root}")
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*paths)
+
     def write_empty(self, name: str, schema) -> str:
         return self.write(name, self.spark.createDataFrame([], schema))
 

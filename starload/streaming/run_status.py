@@ -1,113 +1,74 @@
 """The run log maintained from the stream of start and end calls.
 
-Calls are grouped by run; each run's calls so far are its state.  When a call
-arrives late, the run's rows are recomputed from its state in call-time order
-and emitted again with a higher revision, so the sink is an append-only
-history and the current log takes the latest revision per start call.  log_id
-depends on the global order of all start calls, which late calls can change,
-so it is numbered when the log is read.
+Calls arrive in arrival order, and some arrive after later calls.  Each
+micro-batch appends its calls to an append-only calls table (one segment per
+micro-batch, bucketed by run), then settles again every start call of the
+runs it touched, from the whole history of those runs, with the same
+segmented scan as the batch replay.  The settled rows are appended as
+revisions tagged with the micro-batch id; the current log takes the latest
+revision of each start call.  log_id depends on the global order of all start
+calls, which a late start shifts, so it is numbered when the log is read.
+
+The state is the calls table itself, in the shared folder: a restart replays
+the unfinished micro-batch, which finds its segments already committed.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starload.operators.keys import assign_dense_keys
-
-# Ship this module's per-group functions with the tasks, so executors need
-# no copy of the package on their import path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from starload.operators.runlog import settle_starts, settled_log_columns
+from starload.sources.store import TableStore
 
 CALL_SCHEMA = (
     "call_id bigint, called_at timestamp_ntz, call_kind string, run_id string, "
     "pipeline_name string, status string, rows_copied bigint"
 )
-REVISION_SCHEMA = (
-    "start_call_id bigint, start_called_at timestamp_ntz, run_id string, pipeline_name string, "
-    "started_at timestamp_ntz, finished_at timestamp_ntz, status string, rows_copied bigint, revision bigint"
-)
-STATE_SCHEMA = "calls string, revision bigint"
-
-
-def _round(ts: pd.Series) -> pd.Series:
-    return (ts + pd.Timedelta(milliseconds=500)).dt.floor("s")
-
-
-def settle_run(calls: pd.DataFrame) -> pd.DataFrame:
-    """Rows of one run after applying its calls in (called_at, call_id) order."""
-    calls = calls.sort_values(["called_at", "call_id"], kind="mergesort").reset_index(drop=True)
-    rows = []
-    for i, c in calls.iterrows():
-        if c["call_kind"] != "start":
-            continue
-        later = calls.iloc[i + 1 :]
-        ends = later[later["call_kind"] == "end"]
-        closing = ends[ends["status"].isna() | (ends["status"] != "STARTED")]
-        end = closing.iloc[0] if len(closing) else (ends.iloc[-1] if len(ends) else None)
-        rows.append(
-            {
-                "start_call_id": c["call_id"],
-                "start_called_at": c["called_at"],
-                "run_id": c["run_id"],
-                "pipeline_name": c["pipeline_name"],
-                "started_at": c["called_at"],
-                "finished_at": None if end is None else end["called_at"],
-                "status": "STARTED" if end is None else end["status"],
-                "rows_copied": None if end is None else end["rows_copied"],
-            }
-        )
-    out = pd.DataFrame(rows, columns=["start_call_id", "start_called_at", "run_id", "pipeline_name", "started_at", "finished_at", "status", "rows_copied"])
-    out["started_at"] = _round(pd.to_datetime(out["started_at"]))
-    out["finished_at"] = _round(pd.to_datetime(out["finished_at"]))
-    out["rows_copied"] = out["rows_copied"].astype("Int64")
-    return out
-
-
-def _update_run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    new = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        calls_json, revision = state.get
-        old = pd.DataFrame(json.loads(calls_json))
-        old["called_at"] = pd.to_datetime(old["called_at"])
-        calls = pd.concat([old, new], ignore_index=True)
-    else:
-        calls, revision = new, 0
-    revision += 1
-    stored = calls.assign(called_at=calls["called_at"].astype("datetime64[us]").astype(str))
-    state.update((stored.to_json(orient="records"), revision))
-    out = settle_run(calls)
-    out["revision"] = revision
-    yield out
-
-
-def run_revisions(calls: DataFrame) -> DataFrame:
-    """A streaming DataFrame of run-row revisions, one batch of rows per updated run."""
-    return calls.groupBy("run_id").applyInPandasWithState(
-        _update_run, REVISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+CALLS = "etl.log_calls"
+REVISIONS = "etl.run_revisions"
+# Hash buckets of run_id in the calls table; a micro-batch reads only the buckets it touched.
+RUN_BUCKETS = 64
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.hash("run_id"), F.lit(RUN_BUCKETS))
+
+
+def apply_calls(store: TableStore, increment: DataFrame, batch_id: int) -> None:
+    """Append one micro-batch of calls and publish the revised rows of the runs it touched."""
+    spark = increment.sparkSession
+    tag = f"b{batch_id:012d}"
+    calls = increment.where(F.col("call_kind").isin("start", "end")).withColumn("_bucket", _bucket())
+    store.write_named(CALLS, calls, tag)
+    all_calls = store.read_all(CALLS)
+    segment = spark.read.parquet(f"{store.table_path(CALLS)}/{tag}")
+    buckets = [r[0] for r in segment.select("_bucket").distinct().collect()]
+    runs = segment.select("run_id").distinct()
+    history = all_calls.where(F.col("_bucket").isin(buckets)).join(runs, "run_id", "left_semi").drop("_bucket")
+    revised = settle_starts(history).select(
+        F.col("call_id").alias("start_call_id"),
+        F.col("called_at").alias("start_called_at"),
+        *settled_log_columns(),
+        F.lit(batch_id).cast("bigint").alias("revision"),
     )
+    store.write_named(REVISIONS, revised, tag)
 
 
-def start_run_status(spark: SparkSession, calls_dir: str, sink_dir: str, checkpoint_dir: str, files_per_trigger: int | None = None) -> StreamingQuery:
+def start_run_status(
+    spark: SparkSession, calls_dir: str, store: TableStore, checkpoint_dir: str, files_per_trigger: int | None = None
+) -> StreamingQuery:
     reader = spark.readStream.schema(CALL_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    calls = reader.parquet(calls_dir).where(F.col("call_kind").isin("start", "end"))
     return (
-        run_revisions(calls)
-        .writeStream.format("parquet")
+        reader.parquet(calls_dir)
+        .writeStream.foreachBatch(lambda df, bid: apply_calls(store, df, bid))
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(sink_dir)
+        .start()
     )
 
 
@@ -116,3 +77,7 @@ def current_run_log(revisions: DataFrame) -> DataFrame:
     latest = revisions.groupBy("start_call_id").agg(F.max_by(F.struct(*revisions.columns), "revision").alias("r")).select("r.*")
     keyed = assign_dense_keys(latest, "log_id", ["start_called_at", "start_call_id"], start=1)
     return keyed.select("log_id", "run_id", "pipeline_name", "started_at", "finished_at", "status", "rows_copied")
+
+
+def read_run_log(store: TableStore) -> DataFrame:
+    return current_run_log(store.read_all(REVISIONS))
