@@ -43,7 +43,7 @@ def _as_sortable_double(dtype: T.DataType, c: Column) -> Column | None:
     return None
 
 
-def add_range_column(df: DataFrame, column: str, ranges: int, out: str) -> DataFrame:
+def add_range_column(df: DataFrame, column: str, ranges: int, out: str, cuts_from: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the index of the quantile range holding ``column``.
 
     The index never decreases as the value increases (nulls fall in the first
@@ -56,7 +56,8 @@ def add_range_column(df: DataFrame, column: str, ranges: int, out: str) -> DataF
     cuts: list[float] = []
     if lead_num is not None and ranges > 1:
         probs = [i / ranges for i in range(1, ranges)]
-        found = df.select(lead_num.alias("_lead")).approxQuantile("_lead", probs, 1.0 / (4 * ranges))
+        sample_from = cuts_from if cuts_from is not None else df
+        found = sample_from.select(lead_num.alias("_lead")).approxQuantile("_lead", probs, 1.0 / (4 * ranges))
         cuts = sorted({c for c in found if c is not None and not math.isnan(c) and not math.isinf(c)})
     if not cuts:
         return df.withColumn(out, F.lit(0.0))
@@ -76,18 +77,21 @@ def assign_dense_keys(
     start: int = 1,
     key_type: str = "long",
     ranges: int | None = None,
+    cuts_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``key`` numbering the rows start, start+1, ... in ``order_by`` order.
 
     Nulls sort first, as in Spark's ascending order.  Raises ``OverflowError``
     if the keys would not fit ``key_type`` ("int" or "long").  ``df`` is read
     three times (cuts, counts, numbering), so pass a scan or a written table,
-    not an expensive plan.
+    not an expensive plan.  ``cuts_from`` takes the range cuts from another
+    DataFrame with the same leading column (say, the scan a filtered ``df``
+    comes from); any cuts give the same keys, they only balance the work.
     """
     if not order_by:
         raise ValueError("order_by must name at least one column")
     spark = df.sparkSession
-    bucketed = add_range_column(df, order_by[0], ranges or default_ranges(df), "_range")
+    bucketed = add_range_column(df, order_by[0], ranges or default_ranges(df), "_range", cuts_from)
 
     counts = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).collect()
     offsets, running = [], 0

@@ -68,7 +68,9 @@ def scd1_merge(
     )
     new_rows = src.join(tgt.select(business_key), business_key, "left_anti")
     top = tgt.agg(F.max(surrogate_key)).first()[0]
-    keyed = assign_dense_keys(new_rows, surrogate_key, [business_key], start=(top or 0) + 1, key_type=key_type)
+    keyed = assign_dense_keys(
+        new_rows, surrogate_key, [business_key], start=(top or 0) + 1, key_type=key_type, cuts_from=src
+    )
     return kept.unionByName(keyed.select(surrogate_key, business_key, *attributes))
 
 
