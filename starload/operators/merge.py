@@ -37,7 +37,7 @@ def require_unique_keys(df: DataFrame, keys: list[str], what: str) -> None:
 
 
 def scd1_merge(
-    target: DataFrame,
+    target: DataFrame | None,
     source: DataFrame,
     business_key: str,
     attributes: list[str],
@@ -50,10 +50,14 @@ def scd1_merge(
     keeps its surrogate key; a key only in the source gets a new surrogate key
     above the target's largest, in ascending business-key order; a key only in
     the target stays as it is.  The source must have unique, non-null keys:
-    a repeated key would make the result depend on row order.
+    a repeated key would make the result depend on row order.  A ``None``
+    target is an empty dimension: every source row is new, keys from 1.
     """
     require_unique_key(source, business_key, "merge source")
     src = source.select(business_key, *attributes)
+    if target is None:
+        keyed = assign_dense_keys(src, surrogate_key, [business_key], start=1, key_type=key_type)
+        return keyed.select(surrogate_key, business_key, *attributes)
     tgt = target.select(surrogate_key, business_key, *attributes)
 
     incoming = src.select(

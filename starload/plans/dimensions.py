@@ -14,7 +14,6 @@ from starload.plans.sales import (
     CUSTOMER_ATTRS,
     PRODUCT_ATTRS,
     customer_rows,
-    empty_table,
     merge_customers,
     merge_products,
     product_rows,
@@ -24,7 +23,7 @@ from starload.plans.sales import (
 )
 from starload.session import new_run_root
 from starload.sources.files import read_source, source_path
-from starload.sources.specs import CUSTOMERS, DIM_CUSTOMER, DIM_PRODUCT, STAGING
+from starload.sources.specs import CUSTOMERS, STAGING
 from starload.sources.store import TableStore
 
 
@@ -55,11 +54,11 @@ def merge_product_batches(
 
 
 def _initial_customers(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
-    return write_dim_customer(store, merge_customers(empty_table(spark, DIM_CUSTOMER), staged(spark, source_dir, "customers")))
+    return write_dim_customer(store, merge_customers(None, staged(spark, source_dir, "customers")))
 
 
 def _initial_products(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
-    dim = merge_products(empty_table(spark, DIM_PRODUCT), staged(spark, source_dir, "products"), staged(spark, source_dir, "categories"))
+    dim = merge_products(None, staged(spark, source_dir, "products"), staged(spark, source_dir, "categories"))
     return write_dim_product(store, dim)
 
 

@@ -104,13 +104,15 @@ def validate_dimension(dim: DataFrame, surrogate_key: str, business_key: str) ->
     require_unique_keys(dim, [surrogate_key, business_key], "dimension keys")
 
 
-def merge_customers(target: DataFrame, stg_customers: DataFrame) -> DataFrame:
+def merge_customers(target: DataFrame | None, stg_customers: DataFrame) -> DataFrame:
+    """Type-1 merge of staged customers into ``target`` (None: an empty dimension)."""
     return scd1_merge(target, customer_rows(stg_customers), "customer_id", CUSTOMER_ATTRS, "customer_sk").select(
         *DIM_CUSTOMER.column_names
     )
 
 
-def merge_products(target: DataFrame, stg_products: DataFrame, stg_categories: DataFrame) -> DataFrame:
+def merge_products(target: DataFrame | None, stg_products: DataFrame, stg_categories: DataFrame) -> DataFrame:
+    """Type-1 merge of staged products, with category names, into ``target`` (None: empty)."""
     return scd1_merge(
         target, product_rows(stg_products, stg_categories), "product_id", PRODUCT_ATTRS, "product_sk"
     ).select(*DIM_PRODUCT.column_names)
@@ -129,7 +131,7 @@ def write_dim_product(store: TableStore, dim: DataFrame) -> DataFrame:
 def load_dim_customer(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The customer dimension loaded from staged customers into an empty dimension."""
     store = _store(spark, root, "load_dim_customer")
-    dim = merge_customers(empty_table(spark, DIM_CUSTOMER), staged(spark, source_dir, "customers"))
+    dim = merge_customers(None, staged(spark, source_dir, "customers"))
     return write_dim_customer(store, dim)
 
 
@@ -137,7 +139,7 @@ def load_dim_product(spark: SparkSession, source_dir: str, root: str | None = No
     """The product dimension, with category names, loaded into an empty dimension."""
     store = _store(spark, root, "load_dim_product")
     dim = merge_products(
-        empty_table(spark, DIM_PRODUCT),
+        None,
         staged(spark, source_dir, "products"),
         staged(spark, source_dir, "categories"),
     )
@@ -242,9 +244,9 @@ def load_fact_from_staged(
     calendar: tuple[dt.date, dt.date] = CALENDAR_2026,
 ) -> DataFrame:
     """Empty-load both dimensions from staged tables, write the calendar, then the fact."""
-    dim_c = write_dim_customer(store, merge_customers(empty_table(spark, DIM_CUSTOMER), stg["customers"]))
+    dim_c = write_dim_customer(store, merge_customers(None, stg["customers"]))
     dim_p = write_dim_product(
-        store, merge_products(empty_table(spark, DIM_PRODUCT), stg["products"], stg["categories"])
+        store, merge_products(None, stg["products"], stg["categories"])
     )
     dim_d = write_calendar(store, spark, calendar)
     return build_fact(store, stg["order_items"], stg["order_headers"], dim_c, dim_p, dim_d, calendar_days(*calendar))
@@ -288,8 +290,8 @@ def load_warehouse_from(
     versions = WarehouseVersions(spark, warehouse_root)
     previous = versions.current()
     nxt = versions.begin()
-    prev_c = previous.read("dw.dim_customer") if previous else empty_table(spark, DIM_CUSTOMER)
-    prev_p = previous.read("dw.dim_product") if previous else empty_table(spark, DIM_PRODUCT)
+    prev_c = previous.read("dw.dim_customer") if previous else None
+    prev_p = previous.read("dw.dim_product") if previous else None
     dim_c = write_dim_customer(nxt, merge_customers(prev_c, stg["customers"]))
     dim_p = write_dim_product(nxt, merge_products(prev_p, stg["products"], stg["categories"]))
     dim_d = write_calendar(nxt, spark, calendar)

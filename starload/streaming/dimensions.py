@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starload.plans.dimensions import staged_batch
-from starload.plans.sales import merge_customers, write_dim_customer
+from starload.plans.sales import merge_customers
 from starload.sources.store import TableStore
 
 DIM = "dw.dim_customer"

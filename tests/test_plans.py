@@ -1,10 +1,9 @@
 """Physical plans: no row-at-a-time Python, no pair explosions, no one-task windows over tables."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from starload.operators.keys import assign_dense_keys
-from starload.plans import quality, reports, runs, sales
+from starload.plans import quality, reports, runs
 from starload.sources.files import read_source
 
 BANNED = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
