@@ -10,7 +10,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -223,12 +222,13 @@ def build_fact(
     published, so the previous fact stays current.
     """
     spark = stg_items.sparkSession
-    scratch = f"{store.root}/_scratch/fact_lines-{uuid.uuid4().hex[:8]}"
-    fact_lines(stg_items, stg_orders, dim_customer, dim_product, dim_date, calendar_rows=calendar_rows).write.parquet(
-        scratch
-    )
-    lines = spark.read.parquet(scratch)
-    store.write("dw.fact_sales", number_fact(lines), validate=validate_fact)
+    scratch = store.scratch_path("fact_lines")
+    lines = fact_lines(stg_items, stg_orders, dim_customer, dim_product, dim_date, calendar_rows=calendar_rows)
+    try:
+        lines.write.parquet(scratch)
+        store.write("dw.fact_sales", number_fact(spark.read.parquet(scratch)), validate=validate_fact)
+    finally:
+        store.drop_scratch(scratch)
     return store.read("dw.fact_sales")
 
 

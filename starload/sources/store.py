@@ -150,6 +150,16 @@ class TableStore:
     def write_empty(self, name: str, schema) -> str:
         return self.write(name, self.spark.createDataFrame([], schema))
 
+    def scratch_path(self, label: str) -> str:
+        """A new folder for intermediate data of this run, under ``_scratch``."""
+        return f"{self.root}/_scratch/{label}-{uuid.uuid4().hex[:8]}"
+
+    def drop_scratch(self, path: str) -> None:
+        """Remove a folder that ``scratch_path`` named for this run; nothing else."""
+        if not path.startswith(f"{self.root}/_scratch/"):
+            raise ValueError(f"{path} is not a scratch folder of this store")
+        self._fs.delete(path)
+
     def discard_uncommitted(self, name: str) -> list[str]:
         """Remove version folders this store left without a commit marker."""
         base = self.table_path(name)
