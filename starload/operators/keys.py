@@ -66,8 +66,33 @@ def add_range_column(df: DataFrame, column: str, ranges: int, out: str, cuts_fro
     return Bucketizer(splits=splits, inputCol="_lead", outputCol=out).transform(staged).drop("_lead")
 
 
+# Upper bound on ranges: the cuts are collected and the offsets broadcast, so
+# their number must stay small whatever the data size (100,000 doubles and
+# offsets are a few megabytes).
+MAX_RANGES = 100_000
+
+
+def _size_in_bytes(df: DataFrame) -> int | None:
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
 def default_ranges(df: DataFrame) -> int:
-    return max(1, 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """Ranges for numbering ``df``: about one per advisory partition size of input.
+
+    At least twice the shuffle partitions, so small inputs still spread over
+    every core; at most MAX_RANGES.  The size comes from the plan's statistics
+    (file sizes for scans and written tables).
+    """
+    spark = df.sparkSession
+    floor = max(1, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    target = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)
+    size = _size_in_bytes(df)
+    by_size = math.ceil(size / target) if size and target else 0
+    return int(min(MAX_RANGES, max(floor, by_size)))
 
 
 def assign_dense_keys(
