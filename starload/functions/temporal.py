@@ -32,6 +32,20 @@ def epoch_micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), ts.cast("timestamp_ntz"))
 
 
+def as_utc_instant(ts: Column) -> Column:
+    """A ``timestamp_ntz`` wall time read as a UTC instant (``timestamp``), whatever the session zone.
+
+    Event-time watermarks need an instant; windows over it then align with
+    the wall-clock days of the original value.
+    """
+    return F.timestamp_micros(epoch_micros(ts))
+
+
+def utc_wall_time(ts: Column) -> Column:
+    """The UTC wall time of an instant, as ``timestamp_ntz``; the inverse of ``as_utc_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH_NTZ))
+
+
 def date_key(d: Column) -> Column:
     """The day of a date or timestamp as the integer yyyyMMdd."""
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")

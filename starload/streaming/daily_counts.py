@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starload.functions.temporal import as_utc_instant, utc_wall_time
 from starload.operators.conform import conform
 from starload.sources.specs import STAGING
 
@@ -14,17 +15,18 @@ def daily_order_counts(headers: DataFrame, lateness: str = "2 days") -> DataFram
     """Count orders per day of the rounded order date.
 
     The watermark trails the latest order date seen by ``lateness``; a day is
-    emitted once the watermark passes its end, and rows for a day already
-    closed are dropped.  Rows without an order date cannot be placed and are
+    emitted once, when the watermark passes its end.  A row older than the
+    watermark of the previous micro-batch is dropped, so no row reaches a day
+    that was already emitted.  Rows without an order date cannot be placed and are
     left out.
     """
     staged = conform(headers, STAGING["order_headers"]).where(F.col("order_date").isNotNull())
-    ts = staged.withColumn("event_time", F.col("order_date").cast("timestamp"))
+    ts = staged.withColumn("event_time", as_utc_instant(F.col("order_date")))
     return (
         ts.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 day"))
         .agg(F.count(F.lit(1)).alias("orders"))
-        .select(F.col("window.start").cast("timestamp_ntz").cast("date").alias("order_day"), "orders")
+        .select(utc_wall_time(F.col("window.start")).cast("date").alias("order_day"), "orders")
     )
 
 
