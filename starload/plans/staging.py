@@ -8,6 +8,7 @@ the row count costs no second pass.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,13 +68,20 @@ def copy_plan(config: DataFrame) -> list[dict]:
 
 
 def stage_from_config(
-    spark: SparkSession, config: DataFrame, source_roots: dict[str, str], store: TableStore
+    spark: SparkSession,
+    config: DataFrame,
+    source_roots: dict[str, str],
+    store: TableStore,
+    parallel_copies: int = 4,
 ) -> list[dict]:
     """Run every active copy; return (config_id, source_table, sink_table, rows_copied) dicts.
 
     All sources are resolved first, so a missing table fails before any sink
-    is touched.  Each sink gets a new committed version; sinks of inactive
-    rows are not touched.
+    is touched.  Copies are started in load order on up to
+    ``parallel_copies`` threads, each a separate Spark job, so small tables
+    do not leave the cluster idle.  Each sink gets a new committed version;
+    sinks of inactive rows are not touched.  The first failure is raised
+    after the running copies finish.
     """
     plan = copy_plan(config)
     prepared = []
@@ -84,19 +92,21 @@ def stage_from_config(
         src = read_source(spark, source_roots[schema], row["source_table"])
         sink = f"{row['sink_schema']}.{row['sink_table']}".lower()
         prepared.append((row, sink, conform(src, spec_for(sink))))
-    results = []
-    for row, sink, converted in prepared:
+
+    def copy(item) -> dict:
+        row, sink, converted = item
         obs = Observation(f"copy_{row['config_id']}")
         store.write(sink, converted.observe(obs, F.count(F.lit(1)).alias("rows")))
-        results.append(
-            {
-                "config_id": row["config_id"],
-                "source_table": row["source_table"],
-                "sink_table": row["sink_table"],
-                "rows_copied": int(obs.get["rows"]),
-            }
-        )
-    return results
+        return {
+            "config_id": row["config_id"],
+            "source_table": row["source_table"],
+            "sink_table": row["sink_table"],
+            "rows_copied": int(obs.get["rows"]),
+        }
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_copies)) as pool:
+        futures = [pool.submit(copy, item) for item in prepared]
+    return [f.result() for f in futures]
 
 
 COPY_RESULT_SCHEMA = "config_id bigint, source_table string, sink_table string, rows_copied bigint"
