@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.money import line_total
-from starload.functions.temporal import date_key
+from starload.functions.temporal import date_key, epoch_micros
 from starload.operators.calendar import build_dim_date, calendar_days
-from starload.operators.merge import require_unique_key
 from starload.operators.conform import conform
+from starload.operators.merge import require_unique_key
 from starload.plans.sales import CALENDAR_2026, customer_rows, fact_lines, product_rows, raw_order_window, staged
-from starload.sources.specs import STAGING
 from starload.sources.files import read_source
-from starload.functions.temporal import epoch_micros
+from starload.sources.specs import STAGING
 
 # Relative standard deviation asked of the distinct-count sketch (HLL++).
 DISTINCT_RSD = 0.01

@@ -79,10 +79,6 @@ def stage_order_items(spark: SparkSession, source_dir: str, root: str | None = N
 # ------------------------------------------------------------- dimensions
 
 
-def empty_table(spark: SparkSession, spec) -> DataFrame:
-    return spark.createDataFrame([], spec.schema)
-
-
 def customer_rows(stg_customers: DataFrame) -> DataFrame:
     """Merge input of the customer dimension: email and created_at are not carried."""
     return stg_customers.select("customer_id", *CUSTOMER_ATTRS)
