@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,7 +106,8 @@ def stage_from_config(
         }
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_copies)) as pool:
-        futures = [pool.submit(copy, item) for item in prepared]
+        # inheritable_thread_target ties each copy to a JVM thread that ends with it.
+        futures = [pool.submit(inheritable_thread_target(copy), item) for item in prepared]
     return [f.result() for f in futures]
 
 
