@@ -5,8 +5,8 @@
 ``monotonically_increasing_id`` leaves gaps that depend on the partition
 layout.  Instead:
 
-1. cut the leading ordering column into ranges at approximate quantiles (a
-   short list collected once, so the cuts do not change between jobs);
+1. cut the leading ordering column into ranges with a range partitioning of a
+   sample (a short list collected once, so the cuts do not change between jobs);
 2. count the rows of each range (map-side partial counts, a tiny shuffle);
 3. prefix-sum those counts on the driver - one value per range, bounded by
    the number of ranges - and broadcast the offsets;
@@ -43,22 +43,36 @@ def _as_sortable_double(dtype: T.DataType, c: Column) -> Column | None:
     return None
 
 
+# Share of the rows that range cuts are taken from.  Any cuts give the same
+# keys, so the sample only decides how evenly the work is spread.
+CUT_SAMPLE = 0.1
+
+
+def range_cuts(df: DataFrame, column: str, ranges: int) -> list[float]:
+    """At most ``ranges`` - 1 values of the double ``column`` that split it about evenly.
+
+    A sample is partitioned by range, and each partition gives its largest
+    value.  No task sees more than its own partition, and the driver gets one
+    number from each.
+    """
+    if ranges < 2:
+        return []
+    kept = df.where(F.col(column).isNotNull() & ~F.isnan(column)).sample(CUT_SAMPLE, seed=7)
+    tops = kept.repartitionByRange(ranges, column).groupBy(F.spark_partition_id()).agg(F.max(column).alias("top")).collect()
+    return sorted({r["top"] for r in tops if not math.isinf(r["top"])})[: ranges - 1]
+
+
 def add_range_column(df: DataFrame, column: str, ranges: int, out: str, cuts_from: DataFrame | None = None) -> DataFrame:
-    """Add ``out``: the index of the quantile range holding ``column``.
+    """Add ``out``: the index of the range holding ``column``.
 
     The index never decreases as the value increases (nulls fall in the first
-    range), so every range is a contiguous slice of the ordering.  The cuts
-    are approximate quantiles, collected once as a short list, so every later
-    job sees the same ranges.  Columns that cannot be mapped to numbers get a
-    single range.
+    range), so every range is a contiguous slice of the ordering.  The column
+    must be a number, date or time.
     """
     lead_num = _as_sortable_double(df.schema[column].dataType, F.col(column))
-    cuts: list[float] = []
-    if lead_num is not None and ranges > 1:
-        probs = [i / ranges for i in range(1, ranges)]
-        sample_from = cuts_from if cuts_from is not None else df
-        found = sample_from.select(lead_num.alias("_lead")).approxQuantile("_lead", probs, 1.0 / (4 * ranges))
-        cuts = sorted({c for c in found if c is not None and not math.isnan(c) and not math.isinf(c)})
+    if lead_num is None:
+        raise TypeError(f"cannot cut {column} into ranges: it is neither a number, a date nor a time")
+    cuts = range_cuts((cuts_from if cuts_from is not None else df).select(lead_num.alias("_lead")), "_lead", ranges)
     if not cuts:
         return df.withColumn(out, F.lit(0.0))
     staged = df.withColumn("_lead", F.coalesce(lead_num, F.lit(-math.inf)))
@@ -66,12 +80,6 @@ def add_range_column(df: DataFrame, column: str, ranges: int, out: str, cuts_fro
     return Bucketizer(splits=splits, inputCol="_lead", outputCol=out).transform(staged).drop("_lead")
 
 
-# Upper bound on ranges: the cuts are collected and the offsets broadcast, so
-# their number must stay small whatever the data size (100,000 doubles and
-# offsets are a few megabytes).
-MAX_RANGES = 100_000
-
-
 def _size_in_bytes(df: DataFrame) -> int | None:
     try:
         return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -83,7 +91,7 @@ def default_ranges(df: DataFrame) -> int:
     """Ranges for numbering ``df``: about one per advisory partition size of input.
 
     At least twice the shuffle partitions, so small inputs still spread over
-    every core; at most MAX_RANGES.  The size comes from the plan's statistics
+    every core.  The driver holds two numbers per range.  The size comes from the plan's statistics
     (file sizes for scans and written tables).
     """
     spark = df.sparkSession
@@ -92,7 +100,7 @@ def default_ranges(df: DataFrame) -> int:
     target = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)
     size = _size_in_bytes(df)
     by_size = math.ceil(size / target) if size and target else 0
-    return int(min(MAX_RANGES, max(floor, by_size)))
+    return max(floor, by_size)
 
 
 def assign_dense_keys(
