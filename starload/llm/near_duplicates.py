@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +26,7 @@ from starload.session import shared_root
 
 BINS = 128
 BAND = 4
+CROWD_BLOCK = 400
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,6 +107,44 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("_left") + F.size("_right") - both)).select("a", "b")
 
 
+def _links_between_groups(table: pa.Table, percent: int) -> pa.Table:
+    """One link for each two groups that have one, between two blocks of sets."""
+    table = table.combine_chunks()
+    ids, group, block = (table[c].to_numpy() for c in ("id", "group", "block"))
+    sets = table["shingles"].combine_chunks()
+    values, sizes = sets.flatten().to_numpy(), pc.list_value_length(sets).to_numpy()
+    owner = np.repeat(np.arange(len(ids)), sizes)
+    _, code, uses = np.unique(values, return_inverse=True, return_counts=True)
+    rank = np.cumsum(uses > 1) - 1
+    wanted = uses[code] > 1
+    code, owner = rank[code[wanted]], owner[wanted]
+    order = np.argsort(code, kind="stable")
+    code, owner = code[order], owner[order]
+    both = np.zeros((len(ids), len(ids)), dtype=np.float32)
+    for low in range(0, int(code[-1]) + 1 if len(code) else 0, 4096):
+        part = slice(*np.searchsorted(code, [low, low + 4096]))
+        has = np.zeros((len(ids), 4096), dtype=np.float32)
+        has[owner[part], code[part] - low] = 1
+        both += has @ has.T
+    alike = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+    a, b = np.nonzero(alike & (group[:, None] > group[None, :]) & ((block[:, None] != block[None, :]) | (block.min() == block.max())))
+    found = np.unique(np.stack([group[a], group[b]], axis=1), axis=0)
+    return pa.table({"a": found[:, 0].astype(np.int64), "b": found[:, 1].astype(np.int64)})
+
+
+def _blocks_of_crowds(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between the groups of each crowd (``crowd``, ``id``, ``group``).
+
+    A crowd is compared in pairs of blocks of about CROWD_BLOCK documents, each a
+    task of its own; only links leave it, not the pairs compared.
+    """
+    sized = crowds.join(crowds.groupBy("crowd").agg(F.ceil(F.count(F.lit(1)) / CROWD_BLOCK).cast("int").alias("blocks")), "crowd")
+    block = sized.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    met = block.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pairs = met.select("crowd", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "group", "block")
+    return pairs.join(sets, "id").groupBy("crowd", "low", "high").applyInArrow(lambda t: _links_between_groups(t, percent), "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Group of every document: ``key``, ``n_shingles`` and ``component_id``, the lowest key in reach.
 
@@ -122,26 +162,30 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     members = sketched.drop("bands").join(classes, ["set_id", "n_shingles"], "left").select("id", "n_shingles", F.coalesce("class", "id").alias("class")).checkpoint()
     firsts = members.where("n_shingles > 0 and id = class").select("id").distinct()
     banded = sketched.join(firsts, "id", "left_semi").dropDuplicates(["id"]).select("id", F.explode("bands").alias("band"))
-    lowest = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band", "low")
-    shared = banded.join(lowest, "band").checkpoint()
-
-    # Each document is compared with the lowest of each of its bands first.
-    pairs = shared.where("id > low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
+    sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = banded.join(sizes, "band").checkpoint()
+
+    # The text that copies were made from shares more bands than they share with
+    # each other, so each document is first compared with the one of each of its
+    # bands that shares the most.
+    drawn = shared.groupBy("id").agg(F.sum("size").alias("drawn"))
+    centres = shared.select("band", "id").join(drawn, "id").groupBy("band").agg(F.max_by("id", F.struct("drawn", -F.col("id"))).alias("centre"))
+    pairs = shared.join(centres, "band").where("id <> centre").select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct().checkpoint()
     near = shared.select("id").distinct()
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(near, "id", "left_semi").dropDuplicates(["id"])
     sets = append_columns(texts, "text", [T.StructField("shingles", T.ArrayType(T.LongType()))], lambda t: _sets(t, words), ["id"]).checkpoint()
     links = _confirmed(pairs, sets, percent).checkpoint()
     groups = connected_components(links)
 
-    # Then only documents that share a band but not yet a group are left to compare.
-    placed = shared.join(groups.withColumnRenamed("node", "id"), "id", "left").select("band", "id", F.coalesce("component", "id").alias("group"))
-    mixed_bands = placed.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("band")
-    open_ = placed.join(mixed_bands, "band", "left_semi").checkpoint()
-    other = open_.select("band", F.col("id").alias("b"), F.col("group").alias("_group"))
-    rest = open_.withColumnRenamed("id", "a").join(other, "band").where("a > b and group <> _group").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
-    more = _confirmed(rest, sets, percent)
-    groups = connected_components(links.unionByName(more)).withColumnRenamed("node", "class")
-    return members.join(groups, "class", "left").select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "class").alias("component_id"))
+    # Most groups are complete now.  Where the documents around a centre still
+    # form several, those groups are compared in full.
+    placed = shared.join(centres, "band").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    around = placed.select(F.col("centre").alias("crowd"), "id", F.coalesce("component", "id").alias("group")).distinct().checkpoint()
+    several = around.groupBy("crowd").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("crowd")
+    joined = connected_components(_blocks_of_crowds(around.join(several, "crowd", "left_semi"), sets, percent))
+    merged = joined.select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    named = members.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
+    return named.join(merged, "component", "left").select(F.col("id").alias(key), "n_shingles", F.coalesce("merged", "component").alias("component_id"))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
