@@ -80,3 +80,30 @@ class Words:
         text = np.searchsorted(self.edges, first, side="right")
         first = first[first + size <= self.edges[np.minimum(text, len(self.edges) - 1)]]
         return first, spans(self.hashes, first, first + size)
+
+
+def sliding_least(values: np.ndarray, size: int) -> np.ndarray:
+    """The least of every ``size`` neighbouring values."""
+    width, least = 1, values
+    while 2 * width <= size:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    return np.minimum(least[: len(least) - (size - width)], least[size - width :]) if size > width else least
+
+
+_PLACE = np.uint64((1 << 28) - 1)
+
+
+def anchored_runs(first: np.ndarray, grams: np.ndarray, choices: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut the windows that start at ``first`` into runs with a common anchor.
+
+    ``grams[i]`` hashes the short sequence from element i on.  A window's anchor is
+    the one with the least hash among the ``choices`` short sequences in it (the
+    leftmost of equals), so equal windows have equal anchors, wherever they are.
+    Returns each run's position in ``first``, with the total last, and its anchor's hash.
+    """
+    if not len(first):
+        return np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+    least = sliding_least((grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64), choices)[first] & _PLACE
+    edges = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1, [len(first)]])
+    return edges, grams[least[edges[:-1]].astype(np.int64)]
