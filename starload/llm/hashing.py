@@ -39,7 +39,7 @@ def spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return mixed((sums[ends] - sums[starts]) * _power(_INVERSE, len(values) + 1)[starts] + (ends - starts).astype(np.uint64))
 
 
-_BYTE_VALUES = mixed(np.arange(256, dtype=np.uint64), 1)
+BYTE_VALUES = mixed(np.arange(256, dtype=np.uint64), 1)
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
@@ -72,7 +72,7 @@ class Words:
         self.starts = np.flatnonzero(opens[:-1] & inside)
         self.ends = np.flatnonzero(closes[1:] & inside) + 1
         self.edges = np.searchsorted(self.starts, text_edges)
-        self.hashes = spans(_BYTE_VALUES[self.raw], self.starts, self.ends)
+        self.hashes = spans(BYTE_VALUES[self.raw], self.starts, self.ends)
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Start word and hash of every run of ``size`` words that lies in one text."""
