@@ -107,10 +107,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     """
     new = ("kept_text", "n_words", "n_removed")
     columns = [c for c in (keep if keep is not None else docs.columns) if c.lower() not in new]
-    found = repeated_passages(docs, key, text, window).withColumnRenamed("id", "_id")
-    joined = docs.select(*columns, F.col(key).alias("_id"), F.col(text).alias("_text")).join(found, "_id", "left")
-    both = joined.select(*columns, F.col("_text").alias("_whole"), F.col("found").alias("_found"))
-    return _append_kept(both, columns, window)
+    found = repeated_passages(docs, key, text, window).select(F.col("id").alias("_id"), F.col("found").alias("_found"))
+    joined = docs.select(*columns, F.col(key).alias("_id"), F.col(text).alias("_whole")).join(found, "_id", "left")
+    return _append_kept(joined.select(*columns, "_whole", "_found"), columns, window)
 
 
 def _append_kept(df: DataFrame, columns: list[str], window: int) -> DataFrame:
