@@ -21,13 +21,14 @@ from pyspark.sql import types as T
 
 from starload.llm.columns import append_columns, blocks
 from starload.llm.hashing import Words, anchored_runs, spans
-from starload.llm.repeated_counts import MaybeRepeated, maybe_repeated
+from starload.llm.repeated_counts import MaybeAmong, MaybeRepeated, maybe_repeated
 from starload.session import shared_root
 
 WINDOW = 20
 ANCHOR = 10
 
-RUN = T.StructType([T.StructField("anchor", T.LongType()), T.StructField("run", T.LongType()), T.StructField("start", T.LongType()), T.StructField("windows", T.ArrayType(T.LongType()))])
+RUN = T.StructType([T.StructField(c, T.LongType()) for c in ("anchor", "run", "start", "count")])
+WINDOWS = T.StructType([T.StructField(c, T.LongType()) for c in ("start", "hash")])
 
 
 def _runs(texts: pa.Array, window: int, anchor: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -38,20 +39,26 @@ def _runs(texts: pa.Array, window: int, anchor: int) -> tuple[Words, np.ndarray,
     return words, first, hashes, edges, anchors
 
 
-def _candidates(texts: pa.Array, window: int, anchor: int, maybe: MaybeRepeated) -> list[pa.Array]:
-    """The runs of each text that may be repeated."""
+def _per_text(words: Words, at: np.ndarray, texts: int, **columns: np.ndarray) -> list[pa.Array]:
+    """``columns``, rows that start at the words ``at``, as one array of structs for each text."""
+    owner = np.searchsorted(words.edges, at, side="right") - 1
+    columns["start"] = at - words.edges[owner]
+    names = [c for c in ("anchor", "run", "start", "count", "hash") if c in columns]
+    rows = pa.StructArray.from_arrays([pa.array(columns[c].view(np.int64)) for c in names], names=names)
+    return [pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(texts + 1)), pa.int32()), rows)]
+
+
+def _maybe_repeated_runs(texts: pa.Array, window: int, anchor: int, maybe: MaybeRepeated) -> list[pa.Array]:
     words, first, hashes, edges, anchors = _runs(texts, window, anchor)
     kept = np.flatnonzero(maybe(anchors))
     low, high = edges[:-1][kept], edges[1:][kept]
-    text = np.searchsorted(words.edges, first[low], side="right") - 1
-    sizes = high - low
-    within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    windows = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(hashes[np.repeat(low, sizes) + within].view(np.int64)))
-    rows = pa.StructArray.from_arrays(
-        [pa.array(anchors[kept].view(np.int64)), pa.array(spans(hashes, low, high).view(np.int64)), pa.array(first[low] - words.edges[text]), windows],
-        names=["anchor", "run", "start", "windows"],
-    )
-    return [pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()), rows)]
+    return _per_text(words, first[low], len(texts), anchor=anchors[kept], run=spans(hashes, low, high), count=high - low)
+
+
+def _windows_of(texts: pa.Array, window: int, anchor: int, wanted: MaybeAmong) -> list[pa.Array]:
+    words, first, hashes, edges, anchors = _runs(texts, window, anchor)
+    kept = np.repeat(wanted(anchors), np.diff(edges))
+    return _per_text(words, first[kept], len(texts), hash=hashes[kept])
 
 
 def repeated_passages(docs: DataFrame, key: str, text: str, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
@@ -61,18 +68,18 @@ def repeated_passages(docs: DataFrame, key: str, text: str, window: int = WINDOW
     earlier in its own text.  ``key`` must be unique.
     """
     shared_root(docs.sparkSession)
-    maybe = maybe_repeated(docs, text, lambda t: _runs(t, window, anchor)[4], 33)
-    found = append_columns(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "text", [T.StructField("runs", T.ArrayType(RUN))], lambda t: _candidates(t, window, anchor, maybe), ["id"])
-    runs = found.select("id", F.inline("runs")).checkpoint()
-    at = F.struct("id", "start")
-    kinds = runs.groupBy("anchor", "run").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("windows").alias("windows")).checkpoint()
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    maybe = maybe_repeated(texts, "text", lambda t: _runs(t, window, anchor)[4], 33)
 
-    copied = kinds.where("copies > 1").select("anchor", "run", "first")
-    whole = runs.select("id", "start", "anchor", "run", F.size("windows").cast("long").alias("count")).join(copied, ["anchor", "run"]).where(at != F.col("first"))
+    # The texts are read again where that spares keeping what was found in them.
+    runs = append_columns(texts, "text", [T.StructField("runs", T.ArrayType(RUN))], lambda t: _maybe_repeated_runs(t, window, anchor, maybe), ["id"]).select("id", F.inline("runs"))
+    at = F.struct("id", "start")
+    kinds = runs.groupBy("anchor", "run").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    whole = runs.join(kinds.where("copies > 1").select("anchor", "run", "first"), ["anchor", "run"]).where(at != F.col("first"))
 
-    several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
-    each = kinds.join(several, "anchor", "left_semi").select("first.id", "first.start", F.posexplode("windows").alias("offset", "hash")).select("id", (F.col("start") + F.col("offset")).alias("start"), "hash")
-    earliest = each.groupBy("hash").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1")
+    several = MaybeAmong(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "anchor", maybe.width)
+    each = append_columns(texts, "text", [T.StructField("windows", T.ArrayType(WINDOWS))], lambda t: _windows_of(t, window, anchor, several), ["id"]).select("id", F.inline("windows"))
+    earliest = each.groupBy("hash").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1").drop("places")
     single = each.join(earliest, "hash").where(at != F.col("first")).select("id", "start", F.lit(1).cast("long").alias("count"))
     # A document has at most as many repeated windows as words.
     return whole.select("id", "start", "count").unionByName(single).groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("found"))

@@ -24,6 +24,32 @@ ROWS = 2
 MOST_BITS = 1 << 32
 
 
+def _collected(cells: DataFrame, bits: int) -> Broadcast:
+    """A bitmap of ``bits`` bits with the ``cell`` values set, on all executors."""
+    bit = F.col("cell") + 1  # Spark's bitmaps count from 1
+    found = cells.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    held = bytearray(max(bits // 8, 4096))
+    for batch in found.toArrow().to_batches():
+        for bucket, part in zip(batch["bucket"].to_pylist(), batch["bits"], strict=True):
+            held[(bucket - 1) * 4096 : bucket * 4096] = part.as_buffer()
+    return cells.sparkSession.sparkContext.broadcast(bytes(held))
+
+
+def _set(bits: Broadcast, cells: np.ndarray) -> np.ndarray:
+    return (np.frombuffer(bits.value, dtype=np.uint8)[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 == 1
+
+
+class MaybeAmong:
+    """Answers whether hashes may be among those of ``df``; it never denies one that is."""
+
+    def __init__(self, df: DataFrame, column: str, width: int):
+        self.width = width
+        self.bits = _collected(df.select(F.pmod(F.col(column), F.lit(width)).alias("cell")), width)
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        return _set(self.bits, hashes.view(np.int64) % self.width)
+
+
 class MaybeRepeated:
     """Answers whether items, given by 64-bit hashes, may occur more than once."""
 
@@ -31,10 +57,9 @@ class MaybeRepeated:
         self.bits, self.width = bits, width
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        bits = np.frombuffer(self.bits.value, dtype=np.uint8)
         out = np.ones(len(hashes), dtype=bool)
         for cells in _cells(hashes, self.width):
-            out &= (bits[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 == 1
+            out &= _set(self.bits, cells)
         return out
 
 
@@ -55,10 +80,4 @@ def maybe_repeated(df: DataFrame, text: str, items: Callable[[pa.Array], np.ndar
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(_cells(items(block.column(0)), width)))], names=["cell"])
 
     hit = df.select(F.col(text).alias("text")).mapInArrow(cells, "cell long").groupBy("cell").agg(F.count(F.lit(1)).alias("hits")).where("hits > 1")
-    bit = F.col("cell") + 1  # Spark's bitmaps count from 1
-    found = hit.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    held = bytearray(ROWS * width // 8)
-    for batch in found.toArrow().to_batches():
-        for bucket, bits in zip(batch["bucket"].to_pylist(), batch["bits"], strict=True):
-            held[(bucket - 1) * 4096 : bucket * 4096] = bits.as_buffer()
-    return MaybeRepeated(df.sparkSession.sparkContext.broadcast(bytes(held)), width)
+    return MaybeRepeated(_collected(hit, ROWS * width), width)
