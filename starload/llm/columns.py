@@ -43,6 +43,7 @@ def blocks(batch: pa.RecordBatch, text: str, max_bytes: int = BLOCK_BYTES, max_r
     for i, size in enumerate(sizes):
         if i > start and (held + size > max_bytes or i - start >= max_rows):
             yield batch.slice(start, i - start)
+            pa.default_memory_pool().release_unused()
             start, held = i, 0
         held += size
     if start < len(sizes):

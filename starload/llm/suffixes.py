@@ -38,7 +38,7 @@ from starload.session import shared_root
 LENGTH = 200
 ANCHOR = 64
 #: Text bytes for each range of the merge.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
 
 
 def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
