@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain identifier: ASCII letters, digits and underscores, not starting with a digit.
-PLAIN_IDENTIFIER = r"^[A-Za-z_][A-Za-z0-9_]*$"
+PLAIN_IDENTIFIER = r"[A-Za-z_][A-Za-z0-9_]*"
 _PLAIN = re.compile(PLAIN_IDENTIFIER)
 
 
@@ -19,7 +19,7 @@ def is_plain_identifier(name: object) -> bool:
 
 def plain_identifier_col(c: Column) -> Column:
     """Column-side check; null is not a plain identifier."""
-    return F.coalesce(c.rlike(PLAIN_IDENTIFIER), F.lit(False))
+    return F.coalesce(c.rlike(rf"\A{PLAIN_IDENTIFIER}\z"), F.lit(False))
 
 
 def qualified_name(schema: Column, table: Column) -> Column:

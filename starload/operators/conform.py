@@ -17,15 +17,12 @@ def _convert(c, col: ColumnSpec, allow_truncation: bool):
     if col.whole_seconds:
         c = round_to_seconds(c)
     if col.length is not None:
-        if col.fixed:
-            c = fixed_char(c, col.length)
-        elif allow_truncation:
-            c = fit_length(c, col.length)
-        else:
+        if not allow_truncation:
             c = F.when(
                 F.char_length(c) > col.length,
                 F.raise_error(F.lit(f"{col.name} is longer than {col.length} characters")),
             ).otherwise(c)
+        c = fixed_char(c, col.length) if col.fixed else fit_length(c, col.length)
     return c
 
 

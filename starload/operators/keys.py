@@ -99,7 +99,8 @@ def default_ranges(df: DataFrame) -> int:
     advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     target = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)
     size = _size_in_bytes(df)
-    by_size = math.ceil(size / target) if size and target else 0
+    # Spark states an exabyte or more where it doesn't know a size.
+    by_size = math.ceil(size / target) if size and target and size < 1 << 60 else 0
     return max(floor, by_size)
 
 

@@ -105,7 +105,8 @@ def settle_starts(calls: DataFrame, chunks: int | None = None) -> DataFrame:
     is_end = F.col("call_kind") == "end"
     closing = is_end & _closes(F.col("status"))
     order = F.struct(*[F.col(c) for c in CALL_ORDER])
-    live = calls.where(F.col("call_kind").isin("start", "end")).select(
+    # An end without a run id names no run, so it closes nothing.
+    live = calls.where((F.col("call_kind") == "start") | (is_end & F.col("run_id").isNotNull())).select(
         "call_kind", "run_id", "pipeline_name", "status", "rows_copied", *CALL_ORDER
     )
     ranges = chunks or default_ranges(live)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.money import line_total
-from starload.functions.temporal import date_key, epoch_micros
+from starload.functions.temporal import epoch_micros
 from starload.operators.calendar import build_dim_date, calendar_days
 from starload.operators.conform import conform
 from starload.operators.merge import require_unique_key
@@ -134,19 +134,20 @@ def calendar_coverage_gaps(
 ) -> DataFrame:
     """Orders (and their lines) whose rounded order day is outside the calendar or null."""
     start, end = calendar
-    heads = staged(spark, source_dir, "order_headers").select("order_id", "order_date")
     day = F.col("order_date").cast("date")
-    outside = heads.where(F.col("order_date").isNull() | (day < F.lit(start)) | (day > F.lit(end)))
-    per_order = (
-        staged(spark, source_dir, "order_items")
-        .where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
+    outside = (
+        staged(spark, source_dir, "order_headers")
+        .where(F.col("order_date").isNull() | (day < F.lit(start)) | (day > F.lit(end)))
+        .groupBy("order_id", F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("_orders"))
     )
+    # Few orders lie outside, so their lines are picked out before any are counted.
+    lines = staged(spark, source_dir, "order_items").join(outside.select("order_id").distinct(), "order_id", "left_semi")
+    per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
     return (
         outside.join(per_order, "order_id", "left")
-        .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
-        .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("lines"))
+        .groupBy("year", "month")
+        .agg(F.sum("_orders").alias("orders"), F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("lines"))
     )
 
 
@@ -159,20 +160,23 @@ def classified_lines(
     """Every staged order line with the first reason the fact load drops it (or null).
 
     Left joins carry presence flags instead of inner joins dropping rows, so
-    one pass explains every line.
+    one pass explains every line.  ``_matches`` is the number of fact rows a line
+    becomes: more than one if several headers share its order id.
     """
     customers = customer_rows(staged(spark, source_dir, "customers"))
     products_stg = staged(spark, source_dir, "products")
     require_unique_key(customers, "customer_id", "customers")
     require_unique_key(products_stg, "product_id", "products")
-    cal = F.broadcast(build_dim_date(spark, *calendar).select("date_sk", F.lit(True).alias("_date_ok")))
+    day = F.col("order_date").cast("date")
+    dated = F.coalesce((day >= F.lit(calendar[0])) & (day <= F.lit(calendar[1])), F.lit(False))
     heads = (
         staged(spark, source_dir, "order_headers")
         .where(F.col("order_id").isNotNull())
-        .select("order_id", "customer_id", date_key(F.col("order_date")).alias("date_sk"))
-        .join(cal, "date_sk", "left")
+        .select("order_id", "customer_id", dated.alias("_dated"))
         .join(customers.select("customer_id", F.lit(True).alias("_cust_ok")), "customer_id", "left")
-        .select("order_id", "_date_ok", "_cust_ok", F.lit(True).alias("_has_order"))
+        .groupBy("order_id")
+        .agg(F.max("_cust_ok").alias("_cust_ok"), F.count(F.when(F.col("_cust_ok") & F.col("_dated"), True)).alias("_matches"))
+        .withColumn("_has_order", F.lit(True))
     )
     prods = products_stg.select("product_id", F.lit(True).alias("_prod_ok"))
     lines = (
@@ -184,9 +188,9 @@ def classified_lines(
         F.when(F.col("_has_order").isNull(), "no_order")
         .when(F.col("_cust_ok").isNull(), "no_customer")
         .when(F.col("_prod_ok").isNull(), "no_product")
-        .when(F.col("_date_ok").isNull(), "no_date")
+        .when(F.col("_matches") == 0, "no_date")
     )
-    return lines.select("order_item_id", "order_id", "product_id", "quantity", "unit_price", reason.alias("reason"))
+    return lines.select("order_item_id", "order_id", "product_id", "quantity", "unit_price", "_matches", reason.alias("reason"))
 
 
 def fact_dropped_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -200,10 +204,10 @@ def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row: staged lines, fact rows, drops per reason and the fact's exact total."""
     lines = classified_lines(spark, source_dir)
     kept = F.col("reason").isNull()
-    total = F.sum(F.when(kept, line_total(F.col("quantity"), F.col("unit_price"))))
+    total = F.sum(F.when(kept, line_total(F.col("quantity"), F.col("unit_price")) * F.col("_matches")))
     return lines.agg(
         F.count(F.lit(1)).alias("staged_lines"),
-        F.count(F.when(kept, True)).alias("fact_rows"),
+        F.coalesce(F.sum(F.when(kept, F.col("_matches"))), F.lit(0)).alias("fact_rows"),
         *[F.count(F.when(F.col("reason") == r, True)).alias(r) for r in DROP_REASONS],
         F.coalesce(total, F.lit(0)).cast("decimal(24,2)").alias("fact_total"),
     )

@@ -30,6 +30,7 @@ CALENDAR_2026 = (dt.date(2026, 1, 1), dt.date(2026, 12, 31))
 CUSTOMER_ATTRS = ["full_name", "city", "country_code"]
 PRODUCT_ATTRS = ["product_name", "category_name", "unit_price"]
 FACT_COLUMNS = FACT_SALES.column_names
+FACT_KEYS = ["sale_sk", "date_sk", "customer_sk", "product_sk", "order_id"]
 # sale_sk follows the source line id, then the line's own values, so equal
 # inputs always number the same way.
 FACT_ORDER = ["order_item_id", "quantity", "unit_price", "date_sk", "customer_sk", "product_sk", "order_id", "line_total"]
@@ -90,7 +91,7 @@ def product_rows(stg_products: DataFrame, stg_categories: DataFrame) -> DataFram
     A product whose category is null or unknown gets a null name.  The
     categories must have unique ids, or the left join would fan out.
     """
-    require_unique_key(stg_categories, "category_id", "categories")
+    require_unique_key(stg_categories.where(F.col("category_id").isNotNull()), "category_id", "categories")
     cats = stg_categories.select("category_id", "category_name")
     return stg_products.join(cats, "category_id", "left").select("product_id", *PRODUCT_ATTRS)
 
@@ -190,15 +191,21 @@ def number_fact(lines: DataFrame) -> DataFrame:
 
 
 def validate_fact(fact: DataFrame) -> None:
-    """sale_sk unique and every column filled, checked in one aggregation."""
+    """Every key filled, and sale_sk exactly 1 to n, checked in one aggregation without a shuffle of rows.
+
+    Measures may be null, as in the source lines.
+    """
+    key = F.col("sale_sk").cast("decimal(38,0)")
     row = fact.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.countDistinct("sale_sk").alias("_keys"),
-        *[F.count(F.when(F.col(c).isNull(), True)).alias(c) for c in FACT_COLUMNS],
+        F.count(F.lit(1)).alias("rows"),
+        F.min("sale_sk").alias("low"),
+        F.max("sale_sk").alias("high"),
+        F.sum(key).alias("sum"),
+        *[F.count(F.when(F.col(c).isNull(), True)).alias(c) for c in FACT_KEYS],
     ).first()
-    bad = {c: row[c] for c in FACT_COLUMNS if row[c]}
-    if bad or row["_keys"] != row["_rows"]:
-        raise KeyViolation(f"fact refused: null values {bad}, {row['_rows'] - row['_keys']} repeated sale_sk")
+    n, bad = row["rows"], {c: row[c] for c in FACT_KEYS if row[c]}
+    if bad or (n and (row["low"], row["high"], row["sum"]) != (1, n, n * (n + 1) // 2)):
+        raise KeyViolation(f"fact refused: null keys {bad}, sale_sk from {row['low']} to {row['high']} over {n} rows")
 
 
 def build_fact(
@@ -293,7 +300,8 @@ def load_warehouse_from(
     dim_d = write_calendar(nxt, spark, calendar)
     build_fact(nxt, stg["order_items"], stg["order_headers"], dim_c, dim_p, dim_d, calendar_days(*calendar))
     if full_checks:
-        failing = [r for r in warehouse_checks(nxt).collect() if r["violations"]]
+        nxt.write("dw.load_checks", warehouse_checks(nxt))
+        failing = nxt.read("dw.load_checks").where("violations > 0").collect()
         if failing:
             raise ValueError(f"warehouse load refused: {[tuple(r) for r in failing]}")
     versions.complete(nxt)
@@ -310,9 +318,9 @@ def warehouse_checks(store: TableStore) -> DataFrame:
     t = {n: store.read(f"dw.{n}") for n in ("dim_date", "dim_customer", "dim_product", "fact_sales")}
     parts = []
 
-    def add(table, check, column, rows: DataFrame):
+    def add(table, check, column, rows: DataFrame, violations=F.count(F.lit(1))):
         parts.append(
-            rows.agg(F.count(F.lit(1)).alias("violations")).select(
+            rows.agg(violations.alias("violations")).select(
                 F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), "violations"
             )
         )
@@ -322,12 +330,14 @@ def warehouse_checks(store: TableStore) -> DataFrame:
         bad = (F.col("_n") > 1) & F.col(key).isNotNull()
         if nulls:
             bad = bad | F.col(key).isNull()
-        return counted.where(bad).select(F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))))
+        return counted.where(bad)
+
+    summed = F.coalesce(F.sum("_n"), F.lit(0)).cast("long")
 
     for table, key in (("dim_date", "date_sk"), ("dim_customer", "customer_sk"), ("dim_product", "product_sk"), ("fact_sales", "sale_sk")):
-        add(table, "primary_key", key, repeated_rows(t[table], key, True))
+        add(table, "primary_key", key, repeated_rows(t[table], key, True), summed)
     for table, key in (("dim_customer", "customer_id"), ("dim_product", "product_id")):
-        add(table, "unique", key, repeated_rows(t[table], key, False))
+        add(table, "unique", key, repeated_rows(t[table], key, False), summed)
     for table, cols in (("fact_sales", FACT_COLUMNS), ("dim_customer", ["full_name"]), ("dim_product", ["product_name", "unit_price"])):
         parts.append(row_check_counts(t[table], table, [("not_null", c, F.col(c).isNull()) for c in cols]))
     for fk, dim in (("date_sk", "dim_date"), ("customer_sk", "dim_customer"), ("product_sk", "dim_product")):
@@ -342,7 +352,7 @@ def validate_warehouse_output(spark: SparkSession, source_dir: str, warehouse_ro
     """Full checks of one warehouse load; the load is published only if all are zero."""
     root = warehouse_root or new_run_root(spark, "warehouse")
     store = load_warehouse_from(spark, staged_sources(spark, source_dir), root, full_checks=True)
-    return warehouse_checks(store)
+    return store.read("dw.load_checks")
 
 
 def staged_sources(

@@ -2,7 +2,7 @@
 -- DuckDB, over views named after the landed tables.
 WITH base AS (
   SELECT c_custkey AS customer_id, c_name AS full_name, n_name AS city, lpad(CAST(c_nationkey AS VARCHAR), 2, '0') AS country_code
-  FROM customer LEFT JOIN nation ON c_nationkey = n_nationkey
+  FROM customer JOIN nation ON c_nationkey = n_nationkey
 ), b1 AS (SELECT * FROM base WHERE customer_id % 3 <> 0),
 b2 AS (SELECT customer_id, CASE WHEN customer_id % 2 = 0 THEN full_name || ' (renamed)' ELSE full_name END AS full_name, city, country_code
        FROM base WHERE customer_id % 5 <> 0),

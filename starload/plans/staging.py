@@ -153,11 +153,13 @@ def audited_staging_run(
 ) -> DataFrame:
     """Staging wrapped in the run log: STARTED before, SUCCESS or FAILED after.
 
-    Each log change is a new version of ``dw.etl_log``, so the previous log
+    The log continues from the one under ``root``, if there is one, else from the
+    ``run_log`` source table.  Each log change is a new version of ``dw.etl_log``, so the previous log
     stays readable.  Any failure closes the run as FAILED and re-raises.
     """
     store = TableStore(spark, root or new_run_root(spark, "audited_staging_run"))
-    previous = read_source(spark, source_dir, "run_log").select(*LOG_COLUMNS)
+    logged = store.read("dw.etl_log") if store.exists("dw.etl_log") else read_source(spark, source_dir, "run_log")
+    previous = logged.select(*LOG_COLUMNS)
     top = previous.agg(F.max("log_id")).first()[0] or 0
     started = whole_second_clock(clock)
     start_row = spark.createDataFrame(

@@ -34,12 +34,14 @@ def _merge_complete(store: TableStore, rows: DataFrame, batches: list[int], tag:
         dim = store.read(DIM)
 
 
-def upsert_increment(store: TableStore, increment: DataFrame, batch_id: int, final: bool = False) -> None:
-    """Add an increment to the pending rows and merge every batch now complete."""
+def upsert_increment(store: TableStore, increment: DataFrame, tag: str, final: bool = False) -> None:
+    """Add an increment to the pending rows and merge every batch now complete.
+
+    ``tag`` names the versions written; later calls need a tag that sorts higher.
+    """
     spark = increment.sparkSession
     pending = store.read(PENDING) if store.exists(PENDING) else spark.createDataFrame([], UPDATE_SCHEMA)
     rows = pending.unionByName(increment.select(*pending.columns))
-    tag = f"w{batch_id:012d}"
     store.write_named(PENDING + "_all", rows, tag)
     rows = spark.read.parquet(store.current_path(PENDING + "_all"))
     batches = [r[0] for r in rows.select("batch_no").distinct().orderBy("batch_no").collect() if r[0] is not None]
@@ -58,7 +60,7 @@ def start_customer_upserts(
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return (
         reader.parquet(landing_dir)
-        .writeStream.foreachBatch(lambda df, bid: upsert_increment(store, df, bid))
+        .writeStream.foreachBatch(lambda df, bid: upsert_increment(store, df, f"w{bid:012d}"))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -66,8 +68,12 @@ def start_customer_upserts(
 
 
 def drain(store: TableStore) -> DataFrame:
-    """Merge what is still pending once the stream has no more input."""
+    """Merge what is still pending while the stream has no more input.
+
+    The stream may go on afterwards: the versions written here sort after those
+    of the last micro-batch and before those of the next.
+    """
     if store.exists(PENDING):
-        pending = store.read(PENDING)
-        upsert_increment(store, pending.limit(0), 10**11, final=True)
+        last = store.current_path(PENDING).rsplit("/", 1)[-1]
+        upsert_increment(store, store.read(PENDING).limit(0), f"{last}z", final=True)
     return store.read(DIM)

@@ -5,7 +5,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from starload.plans.sales import merge_customers, write_dim_customer
+from starload.sources.store import TableStore
 from starload.streaming.daily_counts import start_daily_order_counts
+from starload.streaming.dimensions import UPDATE_SCHEMA, drain, start_customer_upserts
 from starload.streaming.staging import start_order_items_staging
 
 HEADERS = "order_id long, customer_id long, order_date timestamp_ntz, status string, extracted_at timestamp_ntz"
@@ -48,3 +51,16 @@ def test_staging_stream_resumes_without_duplicates(spark):
     assert ids == [1, 1, 2, 3]
     assert dict(spark.read.parquet(f"{d}/stg").dtypes)["unit_price"] == "decimal(12,2)"
     assert spark.read.parquet(f"{d}/stg").where(F.col("unit_price").isNull()).count() == 4
+
+
+def test_customers_that_arrive_after_a_drain_are_merged(spark):
+    d = tempfile.mkdtemp(prefix="starload-stream-")
+    store = TableStore(spark, f"{d}/wh")
+    schema = "customer_id long, full_name string, email string, city string, country_code string, created_at timestamp_ntz"
+    row = lambda i, *more: (i, f"Made up {i}", None, None, "PE", ts("2026-01-01 00:00:00"), *more)
+    write_dim_customer(store, merge_customers(None, spark.createDataFrame([row(1)], schema)))
+    for batch, ids in ((1, (2, 3)), (2, (4, 5)), (3, (2, 6))):
+        land(spark, f"{d}/in", UPDATE_SCHEMA, [row(i, batch, None) for i in ids])
+        start_customer_upserts(spark, f"{d}/in", store, f"{d}/ck").awaitTermination()
+        dim = drain(store)
+    assert sorted((r["customer_sk"], r["customer_id"]) for r in dim.collect()) == [(i, i) for i in range(1, 7)]
