@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,24 @@ CACHED_WORDS = 1 << 20
 K1, B = 1.2, 0.75
 
 
+def _stem_and_marks(word: str) -> tuple[str, str]:
+    """A word without its closing marks, in lower case if it is plain ASCII, and the marks.
+
+    The tokenizer folds case and always parts letters from marks, so both have
+    the ids that they have together.
+    """
+    stem = word.rstrip(".,!?")
+    if not (stem.isascii() and stem.isalpha()):
+        return word, ""
+    return stem.lower(), word[len(stem) :]
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python process, which keeps its known words from task to task."""
+    return WordTokenizer(path)
+
+
 class WordTokenizer:
     """Token ids of whole texts, with the ids of words seen before looked up.
 
@@ -48,9 +67,12 @@ class WordTokenizer:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         known = self.known
-        new = list({w for words in split for w in words if w not in known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[word] = found.ids
+        new = {w: _stem_and_marks(w) for words in split for w in words if w not in known}
+        parts = list({p for both in new.values() for p in both if p not in known})
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True):
+            known[part] = found.ids
+        for word, (stem, marks) in new.items():
+            known[word] = known[stem] + known[marks]
         return [np.array([i for w in words for i in known[w]] + [END], dtype=np.uint32) for words in split]
 
 
@@ -155,7 +177,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
         return pa.RecordBatch.from_arrays(arrays, names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = WordTokenizer(tokenizer), Packer(TaskContext.get().partitionId() << 36, length)
+        words, packer = word_tokenizer(tokenizer), Packer(TaskContext.get().partitionId() << 36, length)
         waiting: list[tuple[int, np.ndarray]] = []
         open_rows: list[tuple] = []  # of the sequence that isn't full yet
         held = 0
