@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -46,7 +47,11 @@ def _stem_and_marks(word: str) -> tuple[str, str]:
 
 @lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of this Python process, which keeps its known words from task to task."""
+    """The tokenizer of this Python process, which keeps its known words from task to task.
+
+    It runs on one thread, since Spark already has a task for every core.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokenizer(path)
 
 
@@ -59,7 +64,7 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # ids as 32-bit numbers
 
     def ids(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text and the end mark; a null or empty text has only that."""
@@ -67,13 +72,14 @@ class WordTokenizer:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         known = self.known
-        new = {w: _stem_and_marks(w) for words in split for w in words if w not in known}
-        parts = list({p for both in new.values() for p in both if p not in known})
+        new = {w: _stem_and_marks(w) for w in set().union(*split).difference(known)}
+        parts = list({p for both in new.values() for p in both}.difference(known))
         for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True):
-            known[part] = found.ids
+            known[part] = array("I", found.ids).tobytes()
         for word, (stem, marks) in new.items():
             known[word] = known[stem] + known[marks]
-        return [np.array([i for w in words for i in known[w]] + [END], dtype=np.uint32) for words in split]
+        end = array("I", [END]).tobytes()
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)) + end, dtype=np.uint32) for words in split]
 
 
 class Neighbours:
