@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from starload.plans.sales import (
     write_dim_product,
 )
 from starload.session import new_run_root
-from starload.sources.files import read_source, source_path
+from starload.sources.files import read_source
 from starload.sources.specs import CUSTOMERS, STAGING
 from starload.sources.store import TableStore
 
@@ -106,14 +105,10 @@ def classify_product_changes(spark: SparkSession, source_dir: str, batch_no: int
 APPENDED_COLUMNS = ["customer_id", "full_name", "email", "city"]
 
 
-def append_rows(spark: SparkSession, table_paths: list[str], rows: DataFrame, folder: str) -> list[str]:
-    """Append ``rows`` to a table kept as a list of Parquet folders.
-
-    Only the new rows are written (to ``folder``); existing files are not
-    rewritten.  Returns the table's folder list after the append.
-    """
-    rows.write.mode("errorifexists").parquet(folder)
-    return [*table_paths, folder]
+def all_customers(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
+    """The landed customers and all rows appended to them in ``store``."""
+    landed = read_source(spark, source_dir, "customers")
+    return landed.unionByName(store.read_all("sales.customers")) if store.exists("sales.customers") else landed
 
 
 def append_new_customers(
@@ -123,11 +118,13 @@ def append_new_customers(
     batch_no: int = 1,
     root: str | None = None,
 ) -> DataFrame:
-    """Append a later extract's new customers, with declared defaults for omitted columns."""
-    customers = read_source(spark, source_dir, "customers")
+    """Append a later extract's new customers, with declared defaults for omitted columns.
+
+    Only the new rows are written.  Later calls under the same ``root`` find them.
+    """
+    store = TableStore(spark, root or new_run_root(spark, "append_customers"))
+    customers = all_customers(spark, source_dir, store)
     batch = read_source(spark, source_dir, "customer_updates").where(F.col("batch_no") == batch_no)
     new = batch.join(customers.select("customer_id"), "customer_id", "left_anti").select(*APPENDED_COLUMNS)
-    rows = apply_defaults(new, CUSTOMERS, clock).select(*customers.columns)
-    folder = f"{root or new_run_root(spark, 'append_customers')}/sales/customers/append-{uuid.uuid4().hex[:8]}"
-    paths = append_rows(spark, [source_path(source_dir, "customers")], rows, folder)
-    return spark.read.parquet(*paths)
+    store.write("sales.customers", apply_defaults(new, CUSTOMERS, clock).select(*customers.columns))
+    return all_customers(spark, source_dir, store)

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from starload.functions.names import plain_identifier_col
 from starload.functions.temporal import whole_second_clock
-from starload.operators.conform import conform
+from starload.operators.conform import apply_defaults, conform
 from starload.operators.runlog import LOG_COLUMNS, LOG_SCHEMA
 from starload.session import new_run_root
 from starload.sources.files import read_source
-from starload.sources.specs import spec_for
+from starload.sources.specs import COPY_CONFIG, STAGING, ColumnSpec, TableSpec, is_declared, spec_for, spec_of
 from starload.sources.store import TableStore
 
 NAME_COLUMNS = ["source_schema", "source_table", "sink_schema", "sink_table"]
@@ -68,6 +68,19 @@ def copy_plan(config: DataFrame) -> list[dict]:
     return [r.asDict() for r in rows]
 
 
+def to_sink(store: TableStore, sink: str, source: DataFrame) -> DataFrame:
+    """``source`` converted to the sink's columns.
+
+    A sink without a declared spec must exist; its own columns, with the lengths
+    and rounding kept in their metadata, then say what to convert to.
+    """
+    if is_declared(sink):
+        return conform(source, spec_for(sink))
+    schema = store.read(sink).schema
+    converted = conform(source, spec_of(sink, schema))
+    return converted.select(*[F.col(f.name).alias(f.name, metadata=f.metadata) for f in schema.fields])
+
+
 def stage_from_config(
     spark: SparkSession,
     config: DataFrame,
@@ -92,7 +105,7 @@ def stage_from_config(
             raise ConfigError(f"config {row['config_id']}: no location for source schema {row['source_schema']}")
         src = read_source(spark, source_roots[schema], row["source_table"])
         sink = f"{row['sink_schema']}.{row['sink_table']}".lower()
-        prepared.append((row, sink, conform(src, spec_for(sink))))
+        prepared.append((row, sink, to_sink(store, sink, src)))
 
     def copy(item) -> dict:
         row, sink, converted = item
@@ -114,14 +127,47 @@ def stage_from_config(
 COPY_RESULT_SCHEMA = "config_id bigint, source_table string, sink_table string, rows_copied bigint"
 
 
+def current_config(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
+    """The copy configuration kept in ``store``, or the landed one if it keeps none."""
+    return store.read("etl.copy_config") if store.exists("etl.copy_config") else read_source(spark, source_dir, "copy_config")
+
+
 def stage_tables(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Stage every active config row's table; one result row per copy."""
     store = TableStore(spark, root or new_run_root(spark, "stage_tables"))
-    config = read_source(spark, source_dir, "copy_config")
-    results = stage_from_config(spark, config, {"sales": source_dir}, store)
+    results = stage_from_config(spark, current_config(spark, source_dir, store), {"sales": source_dir}, store)
     return spark.createDataFrame(results, COPY_RESULT_SCHEMA)
 
 
+CUSTOMER_UPDATES_SINK = TableSpec(
+    "stg",
+    "customer_updates",
+    (*STAGING["customers"].columns, ColumnSpec("batch_no", "int"), ColumnSpec("extracted_at", "timestamp_ntz", whole_seconds=True)),
+)
+
+
+def add_copy(spark: SparkSession, source_dir: str, store: TableStore, source: str, sink: str) -> None:
+    """Add a config row that copies ``source`` to ``sink``; the other columns take their defaults."""
+    config = current_config(spark, source_dir, store).select(*CONFIG_COLUMNS)
+    top = config.agg(F.max("config_id")).first()[0] or 0
+    row = spark.createDataFrame([(top + 1, *source.split("."), *sink.split("."))], ["config_id", *NAME_COLUMNS])
+    store.write("etl.copy_config", config.unionByName(apply_defaults(row, COPY_CONFIG)))
+
+
+def onboard_source_table(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Stage the customer extracts too, by one more config row and an empty sink.
+
+    Staging learns the new table's types from the sink's columns alone.  Returns
+    the sink's rows after a run that staged all active tables.
+    """
+    store = TableStore(spark, root or new_run_root(spark, "onboard_source_table"))
+    sink = CUSTOMER_UPDATES_SINK.qualified
+    store.write_empty(sink, CUSTOMER_UPDATES_SINK.described_schema)
+    add_copy(spark, source_dir, store, "sales.customer_updates", sink)
+    stage_tables(spark, source_dir, store.root)
+    return store.read(sink)
+
+
 def staged_sink_counts(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """(sink_table, row_count) of each active sink's current version under ``root``."""
     store = TableStore(spark, root)
@@ -183,7 +229,7 @@ def audited_staging_run(
         store.write("dw.etl_log", closed)
 
     try:
-        config = read_source(spark, source_dir, "copy_config")
+        config = current_config(spark, source_dir, store)
         results = stage_from_config(spark, config, {"sales": source_dir}, store)
     except Exception:
         close("FAILED", None)

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 NOW = "now"
+COLUMN_METADATA = ("length", "fixed", "whole_seconds")
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,16 @@ class TableSpec:
             [StructField(c.name, _parse_datatype_string(c.dtype), True) for c in self.columns]
         )
 
+    @property
+    def described_schema(self) -> StructType:
+        """The schema with each column's length and rounding as metadata, which Parquet keeps."""
+        return StructType(
+            [
+                StructField(f.name, f.dataType, True, {k: getattr(c, k) for k in COLUMN_METADATA if getattr(c, k)})
+                for f, c in zip(self.schema.fields, self.columns, strict=True)
+            ]
+        )
+
     def column(self, name: str) -> ColumnSpec:
         for c in self.columns:
             if c.name == name:
@@ -255,6 +266,21 @@ WAREHOUSE = {s.name: s for s in (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
 RESET_TABLES = [*STAGING.values(), DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, ETL_LOG, COPY_CONFIG]
 
 
+def spec_of(qualified: str, schema: StructType) -> TableSpec:
+    """The spec of an existing table, from its columns and their metadata."""
+    namespace, _, name = qualified.partition(".")
+    known = [{k: f.metadata[k] for k in COLUMN_METADATA if k in f.metadata} for f in schema.fields]
+    return TableSpec(namespace, name, tuple(_c(f.name, f.dataType.simpleString(), **m) for f, m in zip(schema.fields, known, strict=True)))
+
+
+def is_declared(qualified: str) -> bool:
+    try:
+        spec_for(qualified)
+    except KeyError:
+        return False
+    return True
+
+
 def spec_for(qualified: str) -> TableSpec:
     """Look up a spec by ``namespace.table`` (case-insensitive)."""
     ns, _, name = qualified.lower().partition(".")

@@ -127,13 +127,16 @@ class TableStore:
         """Write ``df`` as the version called ``version`` unless it is already committed.
 
         Streaming writers name versions after their micro-batch, so a batch
-        replayed after a restart finds its version done, or rewrites a
-        half-written one, and never adds a second copy.
+        replayed after a restart finds its version done and never adds a second
+        copy.  Every attempt writes a folder of its own (``version.suffix``), so a
+        half-written one is left as it is and never read.
         """
-        path = f"{self.table_path(name)}/{version}"
-        if self._fs.exists(f"{path}/{COMMITTED}"):
-            return path
-        df.write.mode("overwrite").parquet(path)
+        base = self.table_path(name)
+        for done in self.committed_versions(name):
+            if done.partition(".")[0] == version:
+                return f"{base}/{done}"
+        path = f"{base}/{version}.{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
         self._fs.touch(f"{path}/{COMMITTED}")
         return path
 
@@ -160,14 +163,6 @@ class TableStore:
             raise ValueError(f"{path} is not a scratch folder of this store")
         self._fs.delete(path)
 
-    def discard_uncommitted(self, name: str) -> list[str]:
-        """Remove version folders this store left without a commit marker."""
-        base = self.table_path(name)
-        dropped = [v for v in self._fs.list_dirs(base) if not self._fs.exists(f"{base}/{v}/{COMMITTED}")]
-        for v in dropped:
-            self._fs.delete(f"{base}/{v}")
-        return dropped
-
 
 class WarehouseVersions:
     """Whole-warehouse versions: each load writes a fresh root, marked complete last."""

@@ -74,6 +74,6 @@ def drain(store: TableStore) -> DataFrame:
     of the last micro-batch and before those of the next.
     """
     if store.exists(PENDING):
-        last = store.current_path(PENDING).rsplit("/", 1)[-1]
+        last = store.current_path(PENDING).rsplit("/", 1)[-1].partition(".")[0]
         upsert_increment(store, store.read(PENDING).limit(0), f"{last}z", final=True)
     return store.read(DIM)

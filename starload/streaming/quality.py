@@ -58,7 +58,7 @@ def _publisher(store: TableStore, table: str):
         previous = {c: 0 for c in CHECKS}
         done = store.committed_versions(table)
         # Versions are named by batch, so a replayed batch starts from the batch before it.
-        prior = [v for v in done if int(v[1:]) < batch_id]
+        prior = [v for v in done if int(v[1:].partition(".")[0]) < batch_id]
         if prior:
             for r in spark.read.parquet(f"{store.table_path(table)}/{prior[-1]}").collect():
                 previous[r["check_name"]] = r["violations"]

@@ -42,9 +42,9 @@ def apply_calls(store: TableStore, increment: DataFrame, batch_id: int) -> None:
     spark = increment.sparkSession
     tag = f"b{batch_id:012d}"
     calls = increment.where(F.col("call_kind").isin("start", "end")).withColumn("_bucket", _bucket())
-    store.write_named(CALLS, calls, tag)
+    written = store.write_named(CALLS, calls, tag)
     all_calls = store.read_all(CALLS)
-    segment = spark.read.parquet(f"{store.table_path(CALLS)}/{tag}")
+    segment = spark.read.parquet(written)
     buckets = [r[0] for r in segment.select("_bucket").distinct().collect()]
     runs = segment.select("run_id").distinct()
     history = all_calls.where(F.col("_bucket").isin(buckets)).join(runs, "run_id", "left_semi").drop("_bucket")

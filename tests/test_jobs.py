@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from starload.plans import reports, sales, staging
+from starload.plans import dimensions, reports, sales, staging
 from starload.plans.staging import ConfigError
 from starload.sources.store import TableStore, WarehouseVersions
 
@@ -139,3 +139,25 @@ def test_run_duration_quantiles_within_five_percent(spark, sf001):
         for col, q in (("p50", 0.5), ("p95", 0.95)):
             exact = _exact_quantile(vals, q)
             assert abs(r[col] - exact) <= 0.05 * abs(exact)
+
+
+def test_onboarded_table_is_staged_again_alike(spark, sf001):
+    root = tempfile.mkdtemp(prefix="starload-onboard-")
+    first = staging.onboard_source_table(spark, sf001, root)
+    copies = staging.stage_tables(spark, sf001, root)
+    again = TableStore(spark, root).read("stg.customer_updates")
+    assert copies.count() == 6
+    assert again.schema == first.schema
+    assert again.exceptAll(first).count() == first.exceptAll(again).count() == 0
+
+
+def test_appended_customers_stay_in_the_table(spark, sf001):
+    root, clock = tempfile.mkdtemp(prefix="starload-append-"), ts("2026-07-01 12:00:00")
+    before = spark.read.parquet(f"{sf001}/customers.parquet")
+    extract = spark.read.parquet(f"{sf001}/customer_updates.parquet").where("batch_no = 1")
+    new = extract.join(before, "customer_id", "left_anti").select("customer_id", "full_name", "email", "city")
+    expected = before.unionByName(new.withColumn("country_code", F.lit("PE")).withColumn("created_at", F.lit(clock).cast("timestamp_ntz")))
+    once = dimensions.append_new_customers(spark, sf001, clock, root=root)
+    assert new.count() > 0
+    assert once.exceptAll(expected).count() == expected.exceptAll(once).count() == 0
+    assert dimensions.append_new_customers(spark, sf001, clock, root=root).count() == once.count()
