@@ -29,7 +29,7 @@ CALL_SCHEMA = (
 )
 CALLS = "etl.log_calls"
 REVISIONS = "etl.run_revisions"
-# Hash buckets of run_id in the calls table; a micro-batch reads only the buckets it touched.
+# Hash buckets of run_id in the calls table; they narrow the history that a micro-batch joins with its runs.
 RUN_BUCKETS = 64
 
 
