@@ -17,6 +17,10 @@ Sorting is a distributed merge sort that knows common prefixes:
 3. Equal suffixes come out side by side and are repeated in full.  Different
    suffixes with the same anchor follow each other, and share repeated strings
    only with their neighbours around that anchor.
+
+A line in many surroundings gives its anchors any number of different suffixes.
+Those are dealt over ranges of their own by the whole suffix, and Spark counts
+their strings by hash, so no task ever holds all suffixes of a common anchor.
 """
 
 from __future__ import annotations
@@ -32,13 +36,15 @@ from pyspark.sql import types as T
 
 from starload.llm.columns import append_columns, blocks
 from starload.llm.hashing import BYTE_VALUES, anchored_runs, spans, text_bytes
-from starload.llm.repeated_counts import MaybeRepeated, maybe_repeated
+from starload.llm.repeated_counts import MaybeAmong, MaybeRepeated, maybe_repeated
 from starload.session import shared_root
 
 LENGTH = 200
 ANCHOR = 64
 #: Text bytes for each range of the merge.
 RANGE_BYTES = 8 << 20
+#: An anchor with more different suffixes is common: they are not compared in one task.
+MOST_KINDS = 256
 
 
 def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -128,8 +134,11 @@ def _places(texts: pa.Array, length: int, anchor: int, maybe: MaybeRepeated) ->
 SORTED = "part long, shared binary, sizes binary, rests binary, suffixes binary, copies binary"
 
 
-def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, anchor: int, maybe: MaybeRepeated, ranges: int) -> Iterator[pa.RecordBatch]:
-    """Each block's suffixes, equal ones once, sorted, front-coded and cut by range."""
+def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, anchor: int, maybe: MaybeRepeated, common: MaybeAmong, ranges: int) -> Iterator[pa.RecordBatch]:
+    """Each block's suffixes, equal ones once, sorted, front-coded and cut by range.
+
+    Those of common anchors go to as many further ranges, by the hash of the suffix.
+    """
     names = ["part", "shared", "sizes", "rests", "suffixes", "copies"]
     for batch in batches:
         for block in blocks(batch, "text"):
@@ -139,13 +148,16 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, anchor: int, ma
                 continue
             data, heads = raw.tobytes(), anchors[kept].astype(">u8").tobytes()
             named = spans(BYTE_VALUES[raw], starts[kept], ends[kept])
+            spread = common(anchors[kept])
+            into = ((np.where(spread, named, anchors[kept]) >> np.uint64(32)).astype(np.int64) * ranges >> 32) + spread * ranges
             strings = [heads[8 * i : 8 * i + 8] + data[s:e] for i, (s, e) in enumerate(zip(starts[kept].tolist(), ends[kept].tolist(), strict=True))]
-            copies, name = Counter(strings), dict(zip(strings, named.tolist(), strict=True))
+            copies, name, range_of = Counter(strings), dict(zip(strings, named.tolist(), strict=True)), dict(zip(strings, into.tolist(), strict=True))
             ordered = sorted(copies)
-            part = (np.array([int.from_bytes(s[:4], "big") for s in ordered], dtype=np.int64) * ranges) >> 32
+            part = np.array([range_of[s] for s in ordered])
+            by_part = np.argsort(part, kind="stable")
             rows = []
-            for at in np.split(np.arange(len(ordered)), np.flatnonzero(np.diff(part)) + 1):
-                own = ordered[at[0] : at[-1] + 1]
+            for at in np.split(by_part, np.flatnonzero(np.diff(part[by_part])) + 1):
+                own = [ordered[i] for i in at.tolist()]
                 shared, rests = front_coded(own)
                 rows.append(
                     (int(part[at[0]]), np.array(shared, np.uint32).tobytes(), np.array([len(r) for r in rests], np.uint32).tobytes(), b"".join(rests))
@@ -162,9 +174,35 @@ def _decoded(row: dict) -> Iterator[tuple[int, bytes, tuple[int, int]]]:
         at += size
 
 
+FOUND = "anchor long, suffix long, offset long, count long, strings array<long>"
+
+
+def _found(rows: list[tuple]) -> pa.Table:
+    *columns, strings = list(zip(*rows, strict=True)) or [()] * 5
+    return pa.table([*[pa.array(c, pa.int64()) for c in columns], pa.array(strings, pa.list_(pa.int64()))], names=["anchor", "suffix", "offset", "count", "strings"])
+
+
+def _kinds_in_range(table: pa.Table, length: int) -> pa.Table:
+    """Merge a range of common anchors; give each different suffix once, with the hashes of its strings.
+
+    ``count`` is 0 for a suffix without copies, whose strings are still to be counted.
+    """
+    out: list[tuple] = []
+    size = 0
+    for shared, string, (name, copies) in merged([_decoded(row) for row in table.to_pylist()]):
+        if out and shared == len(string) == size:
+            out[-1] = (*out[-1][:3], len(out[-1][4]), out[-1][4])
+            continue
+        size = len(string)
+        at = np.arange(size - 8 - length + 1)
+        hashes = spans(BYTE_VALUES[np.frombuffer(string, np.uint8, offset=8)], at, at + length).view(np.int64)
+        out.append((int.from_bytes(string[:8], "big", signed=True), name, 0, len(at) if copies > 1 else 0, hashes))
+    return _found(out)
+
+
 def _repeated_in_range(table: pa.Table, length: int) -> pa.Table:
     """Merge a range's sorted runs; give each suffix's repeated strings as (offset, count)."""
-    out: list[tuple[int, int, int, int]] = []
+    out: list[tuple] = []
     group: list[tuple[bytes, int, int]] = []  # the different suffixes of one anchor, with name and copies
 
     def close() -> None:
@@ -179,13 +217,13 @@ def _repeated_in_range(table: pa.Table, length: int) -> pa.Table:
         for (string, name, copies), marked in zip(group, marks, strict=True):
             head = int.from_bytes(string[:8], "big", signed=True)
             if copies > 1:
-                out.append((head, name, 0, len(marked)))
+                out.append((head, name, 0, len(marked), None))
                 continue
             start = marked.find(1)
             while start >= 0:
                 end = marked.find(0, start)
                 end = len(marked) if end < 0 else end
-                out.append((head, name, start, end - start))
+                out.append((head, name, start, end - start, None))
                 start = marked.find(1, end)
 
     for shared, string, (name, copies) in merged([_decoded(row) for row in table.to_pylist()]):
@@ -197,8 +235,7 @@ def _repeated_in_range(table: pa.Table, length: int) -> pa.Table:
             group.clear()
         group.append((string, name, copies))
     close()
-    columns = list(zip(*out, strict=True)) or [()] * 4
-    return pa.table([pa.array(c, pa.int64()) for c in columns], names=["anchor", "suffix", "offset", "count"])
+    return _found(out)
 
 
 def repeated_strings(docs: DataFrame, key: str, text: str, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
@@ -207,10 +244,20 @@ def repeated_strings(docs: DataFrame, key: str, text: str, length: int = LENGTH,
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     maybe = maybe_repeated(texts, "text", lambda t: _suffixes(t, length, anchor)[4], (length - anchor) // 2)
-    places = append_columns(texts, "text", [T.StructField("places", T.ArrayType(PLACE))], lambda t: _places(t, length, anchor, maybe), ["id"]).select("id", F.inline("places"))
+    places = append_columns(texts, "text", [T.StructField("places", T.ArrayType(PLACE))], lambda t: _places(t, length, anchor, maybe), ["id"]).select("id", F.inline("places")).checkpoint()
+    kinds = places.select("anchor", "suffix").distinct().groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
+    common = MaybeAmong(kinds.where(F.col("kinds") > MOST_KINDS), "anchor", maybe.width)
+
     ranges = size // RANGE_BYTES + 1
-    runs = texts.select("text").mapInArrow(lambda b: _sorted_runs(b, length, anchor, maybe, ranges), SORTED)
-    repeated = runs.groupBy("part").applyInArrow(lambda t: _repeated_in_range(t, length), "anchor long, suffix long, offset long, count long")
+    runs = texts.select("text").mapInArrow(lambda b: _sorted_runs(b, length, anchor, maybe, common, ranges), SORTED)
+    merge = lambda t: (_repeated_in_range if t["part"][0].as_py() < ranges else _kinds_in_range)(t, length)
+    found = runs.groupBy("part").applyInArrow(merge, FOUND).checkpoint()
+
+    # Equal strings have equal anchors, so both hashes together tell strings apart.
+    strings = found.where("strings is not null").select("anchor", "suffix", "count", F.posexplode("strings").alias("offset", "string"))
+    twice = strings.groupBy("anchor", "string").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor", "string")
+    single = strings.where("count = 0").join(twice, ["anchor", "string"]).select("anchor", "suffix", F.col("offset").cast("long"), F.lit(1).cast("long").alias("count"))
+    repeated = found.where("count > 0").select("anchor", "suffix", "offset", "count").unionByName(single)
     at = F.struct((F.col("start") + F.col("offset")).alias("start"), "count")
     # A document has at most as many repeated strings as bytes.
     return places.join(repeated, ["anchor", "suffix"]).groupBy("id").agg(F.collect_list(at).alias("found"))

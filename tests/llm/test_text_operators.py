@@ -5,6 +5,8 @@ import random
 import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -58,7 +60,9 @@ def test_passages_equal_brute_force(docs, none, texts):
     assert passages.without_repeats(none).count() == 0
 
 
-def test_repeated_strings_equal_brute_force(docs, none, texts):
+@pytest.mark.parametrize("most_kinds", [suffixes.MOST_KINDS, 1])
+def test_repeated_strings_equal_brute_force(docs, none, texts, monkeypatch, most_kinds):
+    monkeypatch.setattr(suffixes, "MOST_KINDS", most_kinds)
     raw = {i: (t or "").encode() for i, t in texts.items()}
     counts: dict[bytes, int] = {}
     for b in raw.values():
@@ -76,6 +80,21 @@ def test_repeated_strings_equal_brute_force(docs, none, texts):
     assert suffixes.without_repeated_strings(none).count() == 0
 
 
+def test_suffixes_around_a_common_line_are_dealt_over_all_ranges():
+    draw = random.Random(7)
+    text = lambda n: "".join(draw.choices("abcdefgh", k=n))
+    line = text(150)
+    batch = pa.RecordBatch.from_pydict({"text": [text(190) + line + text(190) for _ in range(300)]})
+    every = lambda anchors: np.ones(len(anchors), dtype=bool)
+    held: dict[bytes, list[int]] = {}  # for each anchor, the range of each different suffix
+    for found in suffixes._sorted_runs(iter([batch]), 200, 64, every, every, 8):
+        for row in found.to_pylist():
+            for _, string, _ in suffixes.merged([suffixes._decoded(row)]):
+                held.setdefault(string[:8], []).append(row["part"])
+    largest = max(held.values(), key=len)
+    assert len(largest) > 100 and all(largest.count(part) < len(largest) / 3 for part in set(largest))
+
+
 def test_merge_of_front_coded_runs():
     draw = random.Random(5)
     for _ in range(100):
