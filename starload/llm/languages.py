@@ -4,7 +4,7 @@ A text is a vector of hashed character-trigram counts, damped, weighted by
 inverse document frequency and normalised.  Each language has a few centroids,
 found by spherical k-means, since one language may hold several kinds of text.
 A text takes the language of the centroid with the highest cosine, and is
-rejected if that cosine is lower than nearly all training texts have.
+rejected if that cosine is lower than nearly all labelled texts of its length have.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from starload.llm.columns import append_columns, bounded_sample, fold
 
 UNKNOWN = "und"
 BITS = 12
+#: So many labelled texts of about one length tell which cosines are too low for it.
+FEWEST = 20
 LETTER = re.compile(r"[^\W\d_]")
 
 # ASCII letters and all bytes of non-ASCII characters stay; the rest separates.
@@ -67,14 +69,52 @@ def _clusters(rows: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
+def _centroids(rows: np.ndarray, names: np.ndarray, per_language: int) -> tuple[list[str], np.ndarray]:
+    """The language of each centroid, and the centroids."""
+    found = {name: _clusters(rows[names == name], per_language) for name in sorted(set(names))}
+    return [name for name, centres in found.items() for _ in centres], np.concatenate(list(found.values()))
+
+
+def _lengths(counts: np.ndarray) -> np.ndarray:
+    """The number of different trigrams of each text, as a power of two, rounded down."""
+    return np.log2(np.maximum((counts > 0).sum(axis=1), 1)).astype(int)
+
+
+def _least_cosines(rows: np.ndarray, names: np.ndarray, lengths: np.ndarray, per_language: int) -> np.ndarray:
+    """For each length, the cosine that nearly all texts reach with centroids learnt from other texts.
+
+    Cosines grow with the length, so a length with too few texts takes the value of
+    the next shorter one, and the shortest texts are all let through.  No text needs
+    a higher cosine than longer ones do.
+    """
+    half, alone = np.zeros(len(names), dtype=int), np.zeros(len(names), dtype=bool)
+    for name in set(names):
+        own = np.flatnonzero(names == name)
+        half[own], alone[own] = np.arange(len(own)) % 2, len(own) == 1
+    least = np.zeros(BITS + 1)
+    if alone.all():
+        return least
+    cosines = np.zeros(len(names))
+    for k in (0, 1):
+        cosines[half == k] = (rows[half == k] @ _centroids(rows[half != k], names[half != k], per_language)[1].T).max(axis=1)
+    for length in range(BITS + 1):
+        those = cosines[(lengths == length) & ~alone]
+        if len(those) >= FEWEST:
+            # Hundreds of texts don't show the lowest thousandth; their spread tells how low it may be.
+            least[length] = max(0.0, min(np.quantile(those, 0.001), those.mean() - 3.09 * those.std()))
+        elif length:
+            least[length] = least[length - 1]
+    return np.minimum.accumulate(least[::-1])[::-1]
+
+
 @dataclass
 class LanguageModel:
-    """Languages by centroid, and the cosine below which a text is rejected."""
+    """Languages by centroid, and for each length the cosine below which a text is rejected."""
 
     languages: list[str]
     centroids: np.ndarray
     weights: np.ndarray
-    least: float
+    least: np.ndarray
 
     def predict(self, df: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
         """Add ``lang_pred``, ``score`` (the cosine, 0 to 1) and ``lang_rejected``.
@@ -86,11 +126,12 @@ class LanguageModel:
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             known = np.array([bool(t and LETTER.search(t)) for t in texts.to_pylist()], dtype=bool)
-            cosines = _unit(trigram_counts(texts) * weights) @ centroids.T
+            counts = trigram_counts(texts)
+            cosines = _unit(counts * weights) @ centroids.T
             best = np.argmax(cosines, axis=1)
             score = np.where(known, np.clip(cosines.max(axis=1), 0, 1), 0.0).astype(float)
             names = [languages[k] if ok else UNKNOWN for k, ok in zip(best, known, strict=True)]
-            return [pa.array(names, pa.string()), pa.array(score), pa.array(~known | (score < least))]
+            return [pa.array(names, pa.string()), pa.array(score), pa.array(~known | (score < least[_lengths(counts)]))]
 
         fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("lang_rejected", T.BooleanType())]
         return append_columns(df, text, fields, compute, keep)
@@ -116,15 +157,8 @@ def fit_languages(
     counts = np.stack([np.frombuffer(v, dtype=np.float16) for v in found["vector"].to_pylist()]).astype(np.float32)
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     rows_, names = _unit(counts * weights), np.array(found["_lang"].to_pylist())
-    languages, centroids = [], []
-    for name in sorted(set(names)):
-        centres = _clusters(rows_[names == name], per_language)
-        centroids.append(centres)
-        languages += [name] * len(centres)
-    centroids = np.concatenate(centroids)
-    # Short texts have low cosines by nature, so only texts much farther off than
-    # any ordinary training text are rejected.
-    least = 0.5 * float(np.quantile((rows_ @ centroids.T).max(axis=1), 0.001))
+    languages, centroids = _centroids(rows_, names, per_language)
+    least = _least_cosines(rows_, names, _lengths(counts), per_language)
     return LanguageModel(languages, centroids, weights, least)
 
 

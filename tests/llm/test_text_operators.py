@@ -181,6 +181,16 @@ def test_languages(spark):
     assert all(r["lang_pred"] == r["lang"] and r["lang_rejected"] == (r["lang"] == "und") for r in got)
 
 
+def test_texts_in_an_unlearnt_language_are_rejected(spark):
+    draw = random.Random(4)
+    parts = {"en": ["the", "ing", "th", "er", "wh"], "es": ["ción", "que", "los", "ar", "ñ"], "it": ["gli", "zione", "che", "are", "tto"]}
+    text = lambda lang: " ".join("".join(draw.choices(parts[lang], k=draw.randint(1, 3))) for _ in range(40))
+    short = [(1000 + i, word, "en") for i, word in enumerate(["A.", "De."] * 3)]
+    model = languages.fit_languages(spark.createDataFrame([(i, text(lang), lang) for i, lang in enumerate(["en", "es"] * 60)] + short, SCHEMA))
+    fresh = spark.createDataFrame([(i, text("it"), None) for i in range(20)] + short, SCHEMA)
+    assert {r["doc_id"] for r in model.predict(fresh).where("lang_rejected").collect()} == set(range(20))
+
+
 def test_toxicity_reads_clauses():
     model = toxicity.ToxicityModel({"idiot": 2.0}, {"hurt": 3.0}, {"mor": 1.0})
     read = lambda text: toxicity.clause_weights(text.split(), model.weigh)
