@@ -5,16 +5,16 @@
 ``monotonically_increasing_id`` leaves gaps that depend on the partition
 layout.  Instead:
 
-1. cut the leading ordering column into ranges with a range partitioning of a
-   sample (a short list collected once, so the cuts do not change between jobs);
-2. count the rows of each range (map-side partial counts, a tiny shuffle);
-3. prefix-sum those counts on the driver - one value per range, bounded by
-   the number of ranges - and broadcast the offsets;
-4. number rows with ``row_number()`` inside each range, ordered by all
-   ordering columns, plus the range's offset.
-
-Ranges are contiguous in the ordering, so the result equals a global
-``row_number()`` whatever the cuts are; the cuts only balance the work.
+1. partition the rows by range of all ordering columns, sort each partition,
+   and write every row with its place: the partition and the position in it;
+2. count the written rows of each partition (one column is read, no rows move);
+3. prefix-sum those counts on the driver - one value per partition - and
+   broadcast the offsets: a row's key is its position plus its partition's offset.
+
+Partitions are contiguous in the ordering, so the result equals a global
+``row_number()`` whatever the boundaries are.  Spark takes those from a sample of
+bounded size, and since all ordering columns count, a frequent first column
+fills no partition.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,7 +62,7 @@ def range_cuts(df: DataFrame, column: str, ranges: int) -> list[float]:
     return sorted({r["top"] for r in tops if not math.isinf(r["top"])})[: ranges - 1]
 
 
-def add_range_column(df: DataFrame, column: str, ranges: int, out: str, cuts_from: DataFrame | None = None) -> DataFrame:
+def add_range_column(df: DataFrame, column: str, ranges: int, out: str) -> DataFrame:
     """Add ``out``: the index of the range holding ``column``.
 
     The index never decreases as the value increases (nulls fall in the first
@@ -72,7 +72,7 @@ def add_range_column(df: DataFrame, column: str, ranges: int, out: str, cuts_fro
     lead_num = _as_sortable_double(df.schema[column].dataType, F.col(column))
     if lead_num is None:
         raise TypeError(f"cannot cut {column} into ranges: it is neither a number, a date nor a time")
-    cuts = range_cuts((cuts_from if cuts_from is not None else df).select(lead_num.alias("_lead")), "_lead", ranges)
+    cuts = range_cuts(df.select(lead_num.alias("_lead")), "_lead", ranges)
     if not cuts:
         return df.withColumn(out, F.lit(0.0))
     staged = df.withColumn("_lead", F.coalesce(lead_num, F.lit(-math.inf)))
@@ -104,41 +104,41 @@ def default_ranges(df: DataFrame) -> int:
     return max(floor, by_size)
 
 
+def in_order(df: DataFrame, order_by: list[str], partitions: int | None = None) -> DataFrame:
+    """``df`` sorted over all its partitions, with each row's ``_place``.  Write it before it is numbered."""
+    if not order_by:
+        raise ValueError("order_by must name at least one column")
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    placed = df.repartitionByRange(partitions or default_ranges(df), *order).sortWithinPartitions(*order)
+    return placed.withColumn("_place", F.monotonically_increasing_id())
+
+
+def number_places(placed: DataFrame, key: str, start: int = 1, key_type: str = "long") -> DataFrame:
+    """Turn the written ``_place`` of each row into ``key``: start, start + 1, ...
+
+    Raises ``OverflowError`` if the keys would not fit ``key_type`` ("int" or "long").
+    """
+    # monotonically_increasing_id keeps the position in the low 33 bits.
+    part, position = F.shiftright("_place", 33), F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    counts = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).collect()
+    offsets, following = [], start
+    for row in sorted(counts, key=lambda r: r["_part"]):
+        offsets.append((row["_part"], following))
+        following += row["_n"]
+    if offsets and following - 1 > (INT_MAX if key_type == "int" else LONG_MAX):
+        raise OverflowError(f"{following - start} keys from {start} do not fit {key_type}")
+    offset_df = placed.sparkSession.createDataFrame(offsets, "_part long, _offset long")
+    numbered = placed.withColumn("_part", part).join(F.broadcast(offset_df), "_part")
+    return numbered.withColumn(key, (F.col("_offset") + position).cast(key_type)).drop("_part", "_offset", "_place")
+
+
 def assign_dense_keys(
-    df: DataFrame,
-    key: str,
-    order_by: list[str],
-    start: int = 1,
-    key_type: str = "long",
-    ranges: int | None = None,
-    cuts_from: DataFrame | None = None,
+    df: DataFrame, key: str, order_by: list[str], start: int = 1, key_type: str = "long", partitions: int | None = None
 ) -> DataFrame:
     """Add ``key`` numbering the rows start, start+1, ... in ``order_by`` order.
 
     Nulls sort first, as in Spark's ascending order.  Raises ``OverflowError``
-    if the keys would not fit ``key_type`` ("int" or "long").  ``df`` is read
-    three times (cuts, counts, numbering), so pass a scan or a written table,
-    not an expensive plan.  ``cuts_from`` takes the range cuts from another
-    DataFrame with the same leading column (say, the scan a filtered ``df``
-    comes from); any cuts give the same keys, they only balance the work.
+    if the keys would not fit ``key_type`` ("int" or "long").  The sorted rows go
+    to the checkpoint folder once.
     """
-    if not order_by:
-        raise ValueError("order_by must name at least one column")
-    spark = df.sparkSession
-    bucketed = add_range_column(df, order_by[0], ranges or default_ranges(df), "_range", cuts_from)
-
-    counts = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).collect()
-    offsets, running = [], 0
-    for row in sorted(counts, key=lambda r: r["_range"]):
-        offsets.append((float(row["_range"]), running))
-        running += int(row["_n"])
-    limit = INT_MAX if key_type == "int" else LONG_MAX
-    if running and start + running - 1 > limit:
-        raise OverflowError(f"{running} keys from {start} do not fit {key_type}")
-
-    offset_df = spark.createDataFrame(offsets or [(0.0, 0)], "_range double, _offset long")
-    w = Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    numbered = bucketed.join(F.broadcast(offset_df), "_range").withColumn(
-        key, (F.lit(start) + F.col("_offset") + F.row_number().over(w) - 1).cast(key_type)
-    )
-    return numbered.drop("_range", "_offset")
+    return number_places(in_order(df, order_by, partitions).checkpoint(), key, start, key_type)

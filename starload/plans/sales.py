@@ -19,7 +19,7 @@ from starload.functions.temporal import date_key
 from starload.operators.calendar import build_dim_date, calendar_days
 from starload.operators.conform import conform
 from starload.operators.constraints import row_check_counts
-from starload.operators.keys import assign_dense_keys
+from starload.operators.keys import in_order, number_places
 from starload.operators.merge import KeyViolation, require_unique_key, require_unique_keys, scd1_merge
 from starload.session import new_run_root
 from starload.sources.files import read_source
@@ -185,27 +185,25 @@ def fact_lines(
     return lines.withColumn("line_total", line_total(F.col("quantity"), F.col("unit_price")))
 
 
-def number_fact(lines: DataFrame) -> DataFrame:
-    """Give fact rows sale_sk 1, 2, ... in FACT_ORDER order."""
-    return assign_dense_keys(lines, "sale_sk", FACT_ORDER, start=1, key_type="long").select(*FACT_COLUMNS)
-
-
 def validate_fact(fact: DataFrame) -> None:
-    """Every key filled, and sale_sk exactly 1 to n, checked in one aggregation without a shuffle of rows.
+    """Every key filled, and sale_sk exactly 1 to n.
 
-    Measures may be null, as in the source lines.
+    Each task marks the keys it reads in bitmaps of 32,768 keys; only these are
+    shuffled and put together, never rows.  Measures may be null, as in the source lines.
     """
-    key = F.col("sale_sk").cast("decimal(38,0)")
-    row = fact.agg(
+    marked = fact.groupBy(F.bitmap_bucket_number("sale_sk").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("sale_sk")).alias("keys"),
         F.count(F.lit(1)).alias("rows"),
         F.min("sale_sk").alias("low"),
         F.max("sale_sk").alias("high"),
-        F.sum(key).alias("sum"),
         *[F.count(F.when(F.col(c).isNull(), True)).alias(c) for c in FACT_KEYS],
+    )
+    row = marked.agg(
+        F.sum("rows").alias("rows"), F.sum(F.bitmap_count("keys")).alias("keys"), F.min("low").alias("low"), F.max("high").alias("high"), *[F.sum(c).alias(c) for c in FACT_KEYS]
     ).first()
-    n, bad = row["rows"], {c: row[c] for c in FACT_KEYS if row[c]}
-    if bad or (n and (row["low"], row["high"], row["sum"]) != (1, n, n * (n + 1) // 2)):
-        raise KeyViolation(f"fact refused: null keys {bad}, sale_sk from {row['low']} to {row['high']} over {n} rows")
+    n, bad = row["rows"] or 0, {c: row[c] for c in FACT_KEYS if row[c]}
+    if bad or (n and (row["low"], row["high"], row["keys"]) != (1, n, n)):
+        raise KeyViolation(f"fact refused: null keys {bad}, {row['keys']} different sale_sk from {row['low']} to {row['high']} over {n} rows")
 
 
 def build_fact(
@@ -217,10 +215,9 @@ def build_fact(
     dim_date: DataFrame,
     calendar_rows: int | None,
 ) -> DataFrame:
-    """Join, then write the unnumbered lines once, number them and publish ``dw.fact_sales``.
+    """Join, write the lines once in the order of their keys, number them and publish ``dw.fact_sales``.
 
-    The joined lines are written to a scratch folder so that numbering (which
-    reads its input three times, mostly one column) does not repeat the joins.
+    The sorted lines go to a scratch folder, from where numbering moves no row.
     A line total that overflows fails this first write, before anything is
     published, so the previous fact stays current.
     """
@@ -228,8 +225,9 @@ def build_fact(
     scratch = store.scratch_path("fact_lines")
     lines = fact_lines(stg_items, stg_orders, dim_customer, dim_product, dim_date, calendar_rows=calendar_rows)
     try:
-        lines.write.parquet(scratch)
-        store.write("dw.fact_sales", number_fact(spark.read.parquet(scratch)), validate=validate_fact)
+        in_order(lines, FACT_ORDER).write.parquet(scratch)
+        fact = number_places(spark.read.parquet(scratch), "sale_sk").select(*FACT_COLUMNS)
+        store.write("dw.fact_sales", fact, validate=validate_fact)
     finally:
         store.drop_scratch(scratch)
     return store.read("dw.fact_sales")

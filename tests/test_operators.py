@@ -14,6 +14,7 @@ from starload.operators.conform import apply_defaults, conform
 from starload.operators.keys import assign_dense_keys
 from starload.operators.merge import KeyViolation, classify_changes, scd1_merge
 from starload.operators.runlog import close_runs, replay_calls, LOG_SCHEMA
+from starload.plans.sales import validate_fact
 from starload.sources.specs import CUSTOMERS, STAGING
 
 CALL_SCHEMA = "call_id bigint, called_at timestamp_ntz, call_kind string, run_id string, pipeline_name string, status string, rows_copied bigint"
@@ -27,8 +28,8 @@ def test_dense_keys_equal_global_row_number_for_any_layout(spark):
     rows = [(i % 97, f"n{i}") for i in range(2000)] + [(None, "null-key"), (5, "dup-a"), (5, "dup-a")]
     df = spark.createDataFrame(rows, "k long, name string")
     expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] if r[0] is not None else 0, r[1]))
-    for parts, ranges in [(1, 1), (7, 3), (13, 40)]:
-        got = assign_dense_keys(df.repartition(parts), "sk", ["k", "name"], start=10, ranges=ranges)
+    for parts, partitions in [(1, 1), (7, 3), (13, 40)]:
+        got = assign_dense_keys(df.repartition(parts), "sk", ["k", "name"], start=10, partitions=partitions)
         out = sorted(got.collect(), key=lambda r: r["sk"])
         assert [r["sk"] for r in out] == list(range(10, 10 + len(rows)))
         assert [(r["k"], r["name"]) for r in out] == expected
@@ -240,3 +241,15 @@ def test_close_runs_equals_sequential_ends(spark):
                 row.update(finished_at=called_at, status=status, rows_copied=n)
     got = close_runs(spark.createDataFrame(log_rows, LOG_SCHEMA), spark.createDataFrame(ends, CALL_SCHEMA)).collect()
     assert sorted(tuple(r) for r in got) == sorted(tuple(v.values()) for v in expected.values())
+
+
+def test_fact_keys_must_be_exactly_one_to_n(spark):
+    def fact(keys):
+        return spark.createDataFrame([(k, 20260101, 1, 1, 7) for k in keys], "sale_sk long, date_sk int, customer_sk int, product_sk int, order_id long")
+
+    validate_fact(fact([]))
+    validate_fact(fact(range(1, 70_001)))
+    # 1, 1, 4, 4 has the count, sum, least and greatest key of 1, 2, 3, 4.
+    for keys in ([1, 1, 4, 4], [2, 3], [1, None], [0, 1], [1, 2, 2, 4, 5, 5]):
+        with pytest.raises(KeyViolation):
+            validate_fact(fact(keys))

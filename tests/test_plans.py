@@ -2,7 +2,7 @@
 
 import pytest
 
-from starload.operators.keys import assign_dense_keys
+from starload.operators.keys import assign_dense_keys, in_order
 from starload.plans import quality, reports, runs
 from starload.sources.files import read_source
 
@@ -13,10 +13,6 @@ def physical(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def optimized(df) -> str:
-    return df._jdf.queryExecution().optimizedPlan().toString()
-
-
 @pytest.mark.parametrize(
     "job",
     [
@@ -36,12 +32,12 @@ def test_no_banned_operators(spark, sf001, job):
         assert op not in plan, f"{job.__name__} uses {op}"
 
 
-def test_dense_keys_window_is_partitioned(spark, sf001):
+def test_dense_keys_need_no_window_and_no_single_task(spark, sf001):
     items = read_source(spark, sf001, "order_items")
-    plan = optimized(assign_dense_keys(items, "sk", ["order_item_id", "quantity"]))
-    window_lines = [line for line in plan.splitlines() if "Window [" in line]
-    assert window_lines and all("_range" in line for line in window_lines)
-    assert "SinglePartition" not in physical(assign_dense_keys(items, "sk", ["order_item_id"]))
+    plan = physical(in_order(items, ["order_item_id", "quantity"]))
+    assert "rangepartitioning(order_item_id" in plan and "Window" not in plan and "SinglePartition" not in plan
+    numbered = physical(assign_dense_keys(items, "sk", ["order_item_id"]))
+    assert "Window" not in numbered and "SinglePartition" not in numbered
 
 
 def formatted(df) -> str:
