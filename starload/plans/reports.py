@@ -102,6 +102,24 @@ def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     return lines.groupBy("day_of_week").agg(_lines(), F.countDistinct("order_id").alias("orders"), _revenue())
 
 
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Of the customers who first bought in a month: how many bought again in each later month, and for how much.
+
+    Lines are summed per customer and month before anything else, so the rest of
+    the job handles at most twelve rows a customer and year.
+    """
+    lines = report_lines(spark, source_dir, calendar_cols=["year", "month"])
+    bought = lines.groupBy("customer_id", F.make_date("year", "month", F.lit(1)).alias("_month")).agg(F.sum("line_total").alias("_spent"))
+    first = F.min("_month").over(Window.partitionBy("customer_id"))
+    later = (F.year("_month") - F.year("cohort_month")) * 12 + F.month("_month") - F.month("cohort_month")
+    monthly = bought.withColumn("cohort_month", first).groupBy("cohort_month", later.cast("int").alias("months_later")).agg(
+        F.count(F.lit(1)).alias("customers"), F.coalesce(F.sum("_spent"), F.lit(0)).cast("decimal(24,2)").alias("revenue")
+    )
+    # Everyone in a cohort bought in its first month, which is therefore the largest.
+    size = F.max("customers").over(Window.partitionBy("cohort_month")).alias("cohort_customers")
+    return monthly.select("cohort_month", "months_later", size, "customers", "revenue")
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct buying customers per month from a mergeable HLL++ sketch."""
     lines = report_lines(spark, source_dir, calendar_cols=["year", "month"])
@@ -246,7 +264,7 @@ def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     prices = base.unionByName(updates).where(F.col("product_id").isNotNull())
     w = Window.partitionBy("product_id").orderBy("batch_no")
-    with_prev = prices.withColumn("old_price", F.lag("unit_price").over(w))
-    return with_prev.where(F.col("old_price").isNotNull() & ~F.col("old_price").eqNullSafe(F.col("unit_price"))).select(
+    with_prev = prices.withColumns({"old_price": F.lag("unit_price").over(w), "_known": F.lag("batch_no").over(w).isNotNull()})
+    return with_prev.where(F.col("_known") & ~F.col("old_price").eqNullSafe(F.col("unit_price"))).select(
         "product_id", "batch_no", "old_price", F.col("unit_price").alias("new_price")
     )

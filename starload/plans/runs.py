@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.functions.temporal import utc_now
 from starload.operators.keys import assign_dense_keys
-from starload.operators.runlog import LOG_COLUMNS, append_starts, close_runs, replay_calls
+from starload.operators.runlog import LOG_COLUMNS, LOG_SCHEMA, append_starts, close_runs, next_log_id, replay_calls
 from starload.session import new_run_root
 from starload.sources.files import read_source
 from starload.sources.store import TableStore
@@ -14,6 +17,26 @@ from starload.sources.store import TableStore
 LOG_TABLE = "dw.etl_log"
 
 
+def begin_run(store: TableStore, landed: DataFrame, run_id: str, pipeline_name: str, clock: dt.datetime | None = None) -> int:
+    """Append a STARTED row for ``run_id`` to the log under ``store``; returns its log_id.
+
+    The log continues from ``landed`` if the store has none yet.  Every change is a
+    new version of the log, so earlier ones stay readable.
+    """
+    log = (store.read(LOG_TABLE) if store.exists(LOG_TABLE) else landed).select(*LOG_COLUMNS)
+    log_id = next_log_id(log)
+    row = store.spark.createDataFrame([(log_id, run_id, pipeline_name, None, None, "STARTED", None)], LOG_SCHEMA)
+    store.write(LOG_TABLE, log.unionByName(row.withColumn("started_at", utc_now(clock))))
+    return log_id
+
+
+def end_run(store: TableStore, run_id: str, status: str, rows: int | None, clock: dt.datetime | None = None) -> None:
+    """Close the open rows of ``run_id`` with ``status`` and the number of rows copied."""
+    hit = (F.col("run_id") == run_id) & (F.col("status") == "STARTED")
+    end = {"finished_at": utc_now(clock), "status": F.lit(status), "rows_copied": F.lit(rows).cast("bigint")}
+    store.write(LOG_TABLE, store.read(LOG_TABLE).withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in end.items()}))
+
+
 def _calls(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
     return read_source(spark, source_dir, "log_calls").where(F.col("call_kind") == kind)
 

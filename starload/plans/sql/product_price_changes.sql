@@ -5,7 +5,7 @@ WITH prices AS (
   UNION ALL
   SELECT product_id, CAST(batch_no AS INTEGER), unit_price FROM product_updates WHERE product_id IS NOT NULL
 ), with_prev AS (
-  SELECT *, lag(unit_price) OVER (PARTITION BY product_id ORDER BY batch_no) AS old_price FROM prices
+  SELECT *, lag(unit_price) OVER (PARTITION BY product_id ORDER BY batch_no) AS old_price, lag(batch_no) OVER (PARTITION BY product_id ORDER BY batch_no) AS old_batch FROM prices
 )
 SELECT product_id, batch_no, old_price, unit_price AS new_price
-FROM with_prev WHERE old_price IS NOT NULL AND old_price IS DISTINCT FROM unit_price
+FROM with_prev WHERE old_batch IS NOT NULL AND old_price IS DISTINCT FROM unit_price

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.names import plain_identifier_col
-from starload.functions.temporal import whole_second_clock
 from starload.operators.conform import apply_defaults, conform
-from starload.operators.runlog import LOG_COLUMNS, LOG_SCHEMA
+from starload.plans.runs import LOG_TABLE, begin_run, end_run
 from starload.session import new_run_root
 from starload.sources.files import read_source
 from starload.sources.specs import COPY_CONFIG, STAGING, ColumnSpec, TableSpec, is_declared, spec_for, spec_of
@@ -185,10 +184,6 @@ def staged_sink_counts(spark: SparkSession, source_dir: str, root: str) -> DataF
     return out
 
 
-def _ts_text(clock: dt.datetime) -> str:
-    return clock.strftime("%Y-%m-%d %H:%M:%S")
-
-
 def audited_staging_run(
     spark: SparkSession,
     source_dir: str,
@@ -204,38 +199,15 @@ def audited_staging_run(
     stays readable.  Any failure closes the run as FAILED and re-raises.
     """
     store = TableStore(spark, root or new_run_root(spark, "audited_staging_run"))
-    logged = store.read("dw.etl_log") if store.exists("dw.etl_log") else read_source(spark, source_dir, "run_log")
-    previous = logged.select(*LOG_COLUMNS)
-    top = previous.agg(F.max("log_id")).first()[0] or 0
-    started = whole_second_clock(clock)
-    start_row = spark.createDataFrame(
-        [(top + 1, run_id, pipeline_name, None, None, "STARTED", None)], LOG_SCHEMA
-    ).withColumn("started_at", F.lit(_ts_text(started)).cast("timestamp_ntz"))
-    store.write("dw.etl_log", previous.unionByName(start_row.select(*LOG_COLUMNS)))
-
-    def close(status: str, rows: int | None) -> None:
-        finished = whole_second_clock(clock)
-        log = store.read("dw.etl_log")
-        hit = (F.col("run_id") == run_id) & (F.col("status") == "STARTED")
-        closed = log.select(
-            "log_id",
-            "run_id",
-            "pipeline_name",
-            "started_at",
-            F.when(hit, F.lit(_ts_text(finished)).cast("timestamp_ntz")).otherwise(F.col("finished_at")).alias("finished_at"),
-            F.when(hit, F.lit(status)).otherwise(F.col("status")).alias("status"),
-            F.when(hit, F.lit(rows).cast("bigint")).otherwise(F.col("rows_copied")).alias("rows_copied"),
-        )
-        store.write("dw.etl_log", closed)
-
+    begin_run(store, read_source(spark, source_dir, "run_log"), run_id, pipeline_name, clock)
     try:
         config = current_config(spark, source_dir, store)
         results = stage_from_config(spark, config, {"sales": source_dir}, store)
     except Exception:
-        close("FAILED", None)
+        end_run(store, run_id, "FAILED", None, clock)
         raise
-    close("SUCCESS", sum(r["rows_copied"] for r in results))
-    return store.read("dw.etl_log").where(F.col("run_id") == run_id)
+    end_run(store, run_id, "SUCCESS", sum(r["rows_copied"] for r in results), clock)
+    return store.read(LOG_TABLE).where(F.col("run_id") == run_id)
 
 
 def truncate_load(store: TableStore, sink: str, source: DataFrame) -> DataFrame:

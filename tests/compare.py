@@ -15,7 +15,7 @@ import starload
 SQL_DIR = Path(starload.__file__).resolve().parent / "plans" / "sql"
 TABLES = [
     "categories", "products", "customers", "order_headers", "order_items", "customer_updates",
-    "product_updates", "copy_config", "run_log", "log_calls", "events", "customer", "orders",
+    "product_updates", "later_order_headers", "later_order_items", "copy_config", "run_log", "log_calls", "events", "customer", "orders",
     "lineitem", "part", "nation",
 ]
 
