@@ -87,17 +87,6 @@ def row_check_counts(df: DataFrame, table: str, checks: list[tuple[str, str, F.C
     )
 
 
-def length_violations(df: DataFrame, table: str, column: str, limit: int, row_id: str) -> DataFrame:
-    """Values longer than ``limit`` characters (code points; white space counts)."""
-    n = F.char_length(F.col(column))
-    return df.where(n > limit).select(
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.col(row_id).cast("bigint").alias("row_id"),
-        n.cast("int").alias("length"),
-    )
-
-
 def decimal_overflow_violations(
     df: DataFrame, table: str, column: str, value: Column, precision: int, scale: int, row_id: str
 ) -> DataFrame:

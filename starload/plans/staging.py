@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.functions.names import plain_identifier_col
+from starload.functions.names import plain_identifier_col, qualified_name
 from starload.operators.conform import apply_defaults, conform
 from starload.plans.runs import LOG_TABLE, begin_run, end_run
 from starload.session import new_run_root
@@ -59,11 +59,12 @@ def validate_copy_config(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def copy_plan(config: DataFrame) -> list[dict]:
-    """The validated active rows, in start order; raises ConfigError before any copy."""
+    """The validated active rows in start order, each with its ``sink`` as schema.table; raises ConfigError before any copy."""
     problems = config_problems(config).collect()
     if problems:
         raise ConfigError(f"unsafe copy configuration: {[tuple(p) for p in problems]}")
-    rows = _active(config).select(*CONFIG_COLUMNS).orderBy("load_order", "config_id").collect()
+    sink = F.lower(qualified_name(F.col("sink_schema"), F.col("sink_table"))).alias("sink")
+    rows = _active(config).select(*CONFIG_COLUMNS, sink).orderBy("load_order", "config_id").collect()
     return [r.asDict() for r in rows]
 
 
@@ -103,13 +104,12 @@ def stage_from_config(
         if schema not in source_roots:
             raise ConfigError(f"config {row['config_id']}: no location for source schema {row['source_schema']}")
         src = read_source(spark, source_roots[schema], row["source_table"])
-        sink = f"{row['sink_schema']}.{row['sink_table']}".lower()
-        prepared.append((row, sink, to_sink(store, sink, src)))
+        prepared.append((row, to_sink(store, row["sink"], src)))
 
     def copy(item) -> dict:
-        row, sink, converted = item
+        row, converted = item
         obs = Observation(f"copy_{row['config_id']}")
-        store.write(sink, converted.observe(obs, F.count(F.lit(1)).alias("rows")))
+        store.write(row["sink"], converted.observe(obs, F.count(F.lit(1)).alias("rows")))
         return {
             "config_id": row["config_id"],
             "source_table": row["source_table"],
@@ -172,9 +172,8 @@ def staged_sink_counts(spark: SparkSession, source_dir: str, root: str) -> DataF
     store = TableStore(spark, root)
     frames = []
     for row in copy_plan(read_source(spark, source_dir, "copy_config")):
-        sink = f"{row['sink_schema']}.{row['sink_table']}".lower()
         frames.append(
-            store.read(sink).agg(F.count(F.lit(1)).alias("row_count")).select(
+            store.read(row["sink"]).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(row["sink_table"]).alias("sink_table"), "row_count"
             )
         )

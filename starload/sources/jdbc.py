@@ -31,8 +31,8 @@ def read_jdbc(
 ) -> DataFrame:
     """Read a table (or the rows of a query) over JDBC.
 
-    With ``partition_column`` the read runs as ``num_partitions`` range
-    queries between the column's minimum and maximum.
+    With ``partition_column``, a column of the table or of the query's result, the
+    read runs as ``num_partitions`` range queries between its minimum and maximum.
     """
     if (table is None) == (query is None):
         raise ValueError("give exactly one of table or query")
@@ -81,8 +81,9 @@ def write_jdbc(
 def jdbc_table_io(
     spark: SparkSession, customers: DataFrame, url: str, table: str, properties: dict | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Write ``customers`` to ``table``, then read it back by name and by query."""
+    """Write ``customers`` to ``table``, then read it back by name and by query, both in parallel ranges."""
     write_jdbc(customers, url, table, properties)
-    by_name = read_jdbc(spark, url, table=table, properties=properties, partition_column="customer_id")
-    by_query = read_jdbc(spark, url, query=f"SELECT * FROM {table} WHERE customer_id > 0", properties=properties)
+    ranges = {"properties": properties, "partition_column": "customer_id"}
+    by_name = read_jdbc(spark, url, table=table, **ranges)
+    by_query = read_jdbc(spark, url, query=f"SELECT * FROM {table} WHERE customer_id > 0", **ranges)
     return by_name, by_query

@@ -1,10 +1,10 @@
 """Customer extracts upserted into the customer dimension as their rows arrive.
 
-A batch may arrive over several micro-batches.  Its new customers must be
-numbered in ascending id within the whole batch, so a batch is merged once it
-is complete: when rows of a later batch arrive (batches are extracted in
-order) or when the stream is drained.  Rows of the open batch wait in a
-pending table.  Every micro-batch writes versions named after its id, so a
+Customers that the dimension knows are updated with the micro-batch that brings
+them.  A batch may arrive over several micro-batches, and its new customers must be
+numbered in ascending id within the whole batch, so these wait in a pending table
+until the batch is complete: when rows of a later batch arrive (batches are
+extracted in order) or when the stream is drained.  Every micro-batch writes versions named after its id, so a
 replay after a restart neither merges twice nor renumbers keys.
 """
 
@@ -26,16 +26,17 @@ UPDATE_SCHEMA = (
 )
 
 
-def _merge_complete(store: TableStore, rows: DataFrame, batches: list[int], tag: str) -> None:
+def _merge(store: TableStore, rows: DataFrame, batch: int, tag: str, known_only: bool) -> None:
+    """Merge a batch's rows into the dimension; ``known_only`` leaves new customers out."""
     dim = store.read(DIM)
-    for b in batches:
-        merged = merge_customers(dim, staged_batch(rows, b, "customers"))
-        store.write_named(DIM, merged, f"{tag}-{b:06d}")
-        dim = store.read(DIM)
+    source = staged_batch(rows, batch, "customers")
+    if known_only:
+        source = source.join(dim.select("customer_id"), "customer_id", "left_semi")
+    store.write_named(DIM, merge_customers(dim, source), f"{tag}-{batch:06d}")
 
 
 def upsert_increment(store: TableStore, increment: DataFrame, tag: str, final: bool = False) -> None:
-    """Add an increment to the pending rows and merge every batch now complete.
+    """Add an increment to the pending rows, merge every batch now complete and update known customers of the open one.
 
     ``tag`` names the versions written; later calls need a tag that sorts higher.
     """
@@ -46,9 +47,11 @@ def upsert_increment(store: TableStore, increment: DataFrame, tag: str, final: b
     rows = spark.read.parquet(store.current_path(PENDING + "_all"))
     batches = [r[0] for r in rows.select("batch_no").distinct().orderBy("batch_no").collect() if r[0] is not None]
     complete = batches if final else batches[:-1]
-    _merge_complete(store, rows, complete, tag)
+    for b in batches:
+        _merge(store, rows, b, tag, known_only=b not in complete)
     still_open = rows.where(~F.col("batch_no").isin(complete)) if complete else rows
-    store.write_named(PENDING, still_open, tag)
+    waiting = still_open.join(store.read(DIM).select("customer_id"), "customer_id", "left_anti")
+    store.write_named(PENDING, waiting.select(*rows.columns), tag)
 
 
 def start_customer_upserts(

@@ -1,17 +1,80 @@
-"""Fact rows appended as order lines and order headers arrive, in either order."""
+"""Fact rows appended as order lines and order headers arrive, in either order.
+
+Each order keeps a little state: its header's keys once known, and the lines that
+came before the header.  A line leaves the state with the header's arrival and
+never enters it afterwards, so the state holds one header an order and the lines
+still waiting, not all rows ever seen.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import sys
+from collections.abc import Iterator
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from starload.functions.money import line_total
 from starload.functions.temporal import date_key
 from starload.operators.conform import conform
 from starload.sources.specs import STAGING
 
+# Ship this module's processor with the tasks, so executors need no copy of the package on their import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STREAM_FACT_COLUMNS = ["date_sk", "customer_sk", "product_sk", "order_id", "quantity", "unit_price", "line_total"]
+FACT_SCHEMA = "date_sk int, customer_sk int, product_sk int, order_id long, quantity int, unit_price decimal(12,2), line_total decimal(14,2)"
+SALE = Row(*STREAM_FACT_COLUMNS)
+HEAD_STATE = "date_sk int, customer_sk int"
+LINE_STATE = "product_sk int, quantity int, unit_price decimal(12,2), line_total decimal(14,2)"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Waiting lines written to the state at once.
+CHUNK = 1000
+
+
+class LinesMeetHeader(StatefulProcessor):
+    """Joins the lines of one order to its header, whichever comes first.
+
+    An order has one header.  If another one arrives, it counts for the lines after it.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.head = handle.getValueState("head", HEAD_STATE)
+        self.waiting = handle.getListState("waiting", LINE_STATE)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        head = self.head.get()
+        known, early = head is not None, []
+
+        def sale(line: tuple) -> Row:
+            return SALE(*head, line[0], key[0], *line[1:])
+
+        for row in rows:
+            if row["product_sk"] is None:
+                head = (row["date_sk"], row["customer_sk"])
+                self.head.update(head)
+                continue
+            line = (row["product_sk"], row["quantity"], row["unit_price"], row["line_total"])
+            if head is not None:
+                yield sale(line)
+                continue
+            early.append(line)
+            if len(early) == CHUNK:
+                self.waiting.appendList(early)
+                early = []
+        if head is None:
+            if early:
+                self.waiting.appendList(early)
+        elif not known:
+            yield from map(sale, early)
+            if self.waiting.exists():
+                yield from (sale(tuple(line)) for line in self.waiting.get())
+                self.waiting.clear()
+
+    def close(self) -> None:
+        pass
 
 
 def fact_stream(
@@ -19,11 +82,9 @@ def fact_stream(
 ) -> DataFrame:
     """A streaming fact: each side is resolved against the fixed dimensions first.
 
-    Headers are reduced to (order_id, customer_sk, date_sk) and lines to their
-    product key and total before the stream-stream join, so the join state
-    holds only rows that can still produce a fact row.  There is no
-    watermark: a line waits for its order however late the order arrives, as
-    the load requires, so the state grows with the unmatched rows.
+    Headers are reduced to their keys and lines to their product key and total
+    before they meet, so the state holds only rows that can still produce a fact
+    row.  A line waits for its order however late the order arrives.
     """
     heads = (
         conform(headers, STAGING["order_headers"])
@@ -31,7 +92,7 @@ def fact_stream(
         .select("order_id", "customer_id", date_key(F.col("order_date")).alias("date_sk"))
         .join(F.broadcast(dim_date.select("date_sk")), "date_sk")
         .join(dim_customer.select("customer_id", "customer_sk"), "customer_id")
-        .select(F.col("order_id").alias("h_order_id"), "customer_sk", "date_sk")
+        .select("order_id", "date_sk", "customer_sk")
     )
     lines = (
         conform(items, STAGING["order_items"])
@@ -45,8 +106,8 @@ def fact_stream(
             line_total(F.col("quantity"), F.col("unit_price")).alias("line_total"),
         )
     )
-    joined = lines.join(heads, F.col("order_id") == F.col("h_order_id"), "inner")
-    return joined.select(*STREAM_FACT_COLUMNS)
+    both = lines.unionByName(heads, allowMissingColumns=True)
+    return both.groupBy("order_id").transformWithState(LinesMeetHeader(), FACT_SCHEMA, "append", "none").select(*STREAM_FACT_COLUMNS)
 
 
 def start_fact_stream(
@@ -60,6 +121,8 @@ def start_fact_stream(
     checkpoint_dir: str,
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    """Append fact rows to ``sink_dir`` for all input there is, then stop; a later start goes on from the checkpoint."""
+
     def read(path, table):
         r = spark.readStream.schema(STAGING[table].schema)
         if files_per_trigger:
@@ -67,10 +130,12 @@ def start_fact_stream(
         return r.parquet(path)
 
     stream = fact_stream(read(items_dir, "order_items"), read(headers_dir, "order_headers"), dim_customer, dim_product, dim_date)
-    return (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(sink_dir)
-    )
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append").trigger(availableNow=True)
+    # Lists in the state need this store.  A query keeps the setting it starts with.
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, STATE_STORE)
+    try:
+        return writer.start(sink_dir)
+    finally:
+        spark.conf.set(setting, before)

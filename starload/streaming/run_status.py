@@ -2,9 +2,9 @@
 
 Calls arrive in arrival order, and some arrive after later calls.  Each
 micro-batch appends its calls to an append-only calls table (one segment per
-micro-batch, bucketed by run), then settles again every start call of the
-runs it touched, from the whole history of those runs, with the same
-segmented scan as the batch replay.  The settled rows are appended as
+micro-batch, sorted by hash of the run, so that readers skip what they do not need),
+then settles again every start call of the runs it touched, from the whole
+history of those runs, with the same segmented scan as the batch replay.  The settled rows are appended as
 revisions tagged with the micro-batch id; the current log takes the latest
 revision of each start call.  log_id depends on the global order of all start
 calls, which a late start shifts, so it is numbered when the log is read.
@@ -42,12 +42,12 @@ def apply_calls(store: TableStore, increment: DataFrame, batch_id: int) -> None:
     spark = increment.sparkSession
     tag = f"b{batch_id:012d}"
     calls = increment.where(F.col("call_kind").isin("start", "end")).withColumn("_bucket", _bucket())
-    written = store.write_named(CALLS, calls, tag)
+    written = store.write_named(CALLS, calls.sortWithinPartitions("_bucket"), tag)
     all_calls = store.read_all(CALLS)
     segment = spark.read.parquet(written)
     buckets = [r[0] for r in segment.select("_bucket").distinct().collect()]
-    runs = segment.select("run_id").distinct()
-    history = all_calls.where(F.col("_bucket").isin(buckets)).join(runs, "run_id", "left_semi").drop("_bucket")
+    runs = segment.select(F.col("run_id").alias("_touched")).distinct()
+    history = all_calls.where(F.col("_bucket").isin(buckets)).join(runs, F.col("run_id").eqNullSafe(F.col("_touched")), "left_semi").drop("_bucket")
     revised = settle_starts(history).select(
         F.col("call_id").alias("start_call_id"),
         F.col("called_at").alias("start_called_at"),

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from starload.plans.sales import merge_customers, write_dim_customer
 from starload.sources.store import TableStore
 from starload.streaming.daily_counts import start_daily_order_counts
 from starload.streaming.dimensions import UPDATE_SCHEMA, drain, start_customer_upserts
+from starload.streaming.fact import start_fact_stream
 from starload.streaming.staging import start_order_items_staging
 
 HEADERS = "order_id long, customer_id long, order_date timestamp_ntz, status string, extracted_at timestamp_ntz"
@@ -64,3 +66,41 @@ def test_customers_that_arrive_after_a_drain_are_merged(spark):
         start_customer_upserts(spark, f"{d}/in", store, f"{d}/ck").awaitTermination()
         dim = drain(store)
     assert sorted((r["customer_sk"], r["customer_id"]) for r in dim.collect()) == [(i, i) for i in range(1, 7)]
+
+
+def test_lines_and_headers_meet_in_either_order(spark):
+    d = tempfile.mkdtemp(prefix="starload-stream-")
+    dims = [
+        spark.createDataFrame([(1, 10)], "customer_sk int, customer_id long"),
+        spark.createDataFrame([(5, 50)], "product_sk int, product_id long"),
+        spark.createDataFrame([(20260301,)], "date_sk int"),
+    ]
+    line = lambda i, order: (i, order, 50, 2, Decimal("1.25"), None)
+    head = lambda order: (order, 10, ts("2026-03-01 08:00:00"), "X", None)
+
+    def run(lines, heads):
+        land(spark, f"{d}/lines", ITEMS, lines)
+        land(spark, f"{d}/heads", HEADERS, heads)
+        start_fact_stream(spark, f"{d}/lines", f"{d}/heads", *dims, f"{d}/fact", f"{d}/ck").awaitTermination()
+        return sorted(r["order_id"] for r in spark.read.parquet(f"{d}/fact").collect())
+
+    # Order 1 waits for its header, order 2 for its lines; order 3 has both; order 4 never gets a header.
+    assert run([line(1, 1), line(1, 1), line(3, 3), line(4, 4)], [head(2), head(3)]) == [3]
+    assert run([line(5, 2), line(6, 3)], [head(1)]) == [1, 1, 2, 3, 3]
+    assert run([line(7, 1)], [head(9)]) == [1, 1, 1, 2, 3, 3]
+    fact = spark.read.parquet(f"{d}/fact")
+    assert {tuple(r) for r in fact.drop("order_id").collect()} == {(20260301, 1, 5, 2, Decimal("1.25"), Decimal("2.50"))}
+
+
+def test_known_customers_are_updated_before_their_batch_ends(spark):
+    d = tempfile.mkdtemp(prefix="starload-stream-")
+    store = TableStore(spark, f"{d}/wh")
+    schema = "customer_id long, full_name string, email string, city string, country_code string, created_at timestamp_ntz"
+    row = lambda i, city, *more: (i, f"Made up {i}", None, city, "PE", ts("2026-01-01 00:00:00"), *more)
+    write_dim_customer(store, merge_customers(None, spark.createDataFrame([row(1, "Lima")], schema)))
+    land(spark, f"{d}/in", UPDATE_SCHEMA, [row(1, "Cusco", 1, None), row(9, "Ica", 1, None)])
+    start_customer_upserts(spark, f"{d}/in", store, f"{d}/ck").awaitTermination()
+    assert [(r["customer_id"], r["city"]) for r in store.read("dw.dim_customer").collect()] == [(1, "Cusco")]
+    land(spark, f"{d}/in", UPDATE_SCHEMA, [row(5, "Puno", 1, None)])
+    start_customer_upserts(spark, f"{d}/in", store, f"{d}/ck").awaitTermination()
+    assert sorted((r["customer_sk"], r["customer_id"]) for r in drain(store).collect()) == [(1, 1), (2, 5), (3, 9)]
