@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BLOCK_BYTES = 1 << 20
+from starload.operators.keys import assign_dense_keys
+from starload.session import shared_root
+
+BLOCK_BYTES = 1 << 19
 BLOCK_ROWS = 512
 
 
@@ -20,6 +23,19 @@ def fold(key: str | Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
+def told_apart(docs: DataFrame, key: str, text: str, out: str) -> DataFrame:
+    """``docs`` with a long ``out`` that is different for every row and rises with ``key``.
+
+    It is the key itself, unless that is null or repeated somewhere; then all rows
+    are numbered, those of equal keys in the order of their texts' hashes.
+    """
+    ids = docs.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(key).alias("keys")).first()
+    if ids["rows"] == ids["keys"]:
+        return docs.withColumn(out, F.col(key).cast("long"))
+    shared_root(docs.sparkSession)
+    return assign_dense_keys(docs.withColumn("_text_hash", F.xxhash64(text)), out, [key, "_text_hash"]).drop("_text_hash")
+
+
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df`` at most, chosen by the hash of ``key``.
 

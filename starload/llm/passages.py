@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.llm.columns import append_columns, blocks
+from starload.llm.columns import append_columns, blocks, told_apart
 from starload.llm.hashing import Words, anchored_runs, spans
 from starload.llm.repeated_counts import MaybeAmong, MaybeRepeated, maybe_repeated
 from starload.session import shared_root
@@ -110,12 +110,14 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 
     Words are runs of anything but ASCII white space.  The remaining words are
     joined by one blank; a null, empty or wholly removed text leaves an empty one.
-    Texts shorter than a window keep all words.
+    Texts shorter than a window keep all words.  Rows with a null or repeated
+    ``key`` are texts of their own; null comes first.
     """
     new = ("kept_text", "n_words", "n_removed")
     columns = [c for c in (keep if keep is not None else docs.columns) if c.lower() not in new]
-    found = repeated_passages(docs, key, text, window).select(F.col("id").alias("_id"), F.col("found").alias("_found"))
-    joined = docs.select(*columns, F.col(key).alias("_id"), F.col(text).alias("_whole")).join(found, "_id", "left")
+    docs = told_apart(docs, key, text, "_id")
+    found = repeated_passages(docs, "_id", text, window).select(F.col("id").alias("_id"), F.col("found").alias("_found"))
+    joined = docs.select(*columns, "_id", F.col(text).alias("_whole")).join(found, "_id", "left")
     return _append_kept(joined.select(*columns, "_whole", "_found"), columns, window)
 
 

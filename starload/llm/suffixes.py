@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.llm.columns import append_columns, blocks
+from starload.llm.columns import append_columns, blocks, told_apart
 from starload.llm.hashing import BYTE_VALUES, anchored_runs, spans, text_bytes
 from starload.llm.repeated_counts import MaybeAmong, MaybeRepeated, maybe_repeated
 from starload.session import shared_root
@@ -42,7 +42,7 @@ from starload.session import shared_root
 LENGTH = 200
 ANCHOR = 64
 #: Text bytes for each range of the merge.
-RANGE_BYTES = 8 << 20
+RANGE_BYTES = 2 << 20
 #: An anchor with more different suffixes is common: they are not compared in one task.
 MOST_KINDS = 256
 
@@ -174,33 +174,38 @@ def _decoded(row: dict) -> Iterator[tuple[int, bytes, tuple[int, int]]]:
         at += size
 
 
+#: Rows that a merge hands on at once.
+FOUND_ROWS = 1024
 FOUND = "anchor long, suffix long, offset long, count long, strings array<long>"
 
 
-def _found(rows: list[tuple]) -> pa.Table:
+def _found(rows: list[tuple]) -> pa.RecordBatch:
     *columns, strings = list(zip(*rows, strict=True)) or [()] * 5
-    return pa.table([*[pa.array(c, pa.int64()) for c in columns], pa.array(strings, pa.list_(pa.int64()))], names=["anchor", "suffix", "offset", "count", "strings"])
+    return pa.RecordBatch.from_arrays([*[pa.array(c, pa.int64()) for c in columns], pa.array(strings, pa.list_(pa.int64()))], names=["anchor", "suffix", "offset", "count", "strings"])
 
 
-def _kinds_in_range(table: pa.Table, length: int) -> pa.Table:
+def _kinds_in_range(runs: list[Iterator], length: int) -> Iterator[pa.RecordBatch]:
     """Merge a range of common anchors; give each different suffix once, with the hashes of its strings.
 
     ``count`` is 0 for a suffix without copies, whose strings are still to be counted.
     """
     out: list[tuple] = []
     size = 0
-    for shared, string, (name, copies) in merged([_decoded(row) for row in table.to_pylist()]):
+    for shared, string, (name, copies) in merged(runs):
         if out and shared == len(string) == size:
             out[-1] = (*out[-1][:3], len(out[-1][4]), out[-1][4])
             continue
+        if len(out) == FOUND_ROWS:
+            yield _found(out)
+            out.clear()
         size = len(string)
         at = np.arange(size - 8 - length + 1)
         hashes = spans(BYTE_VALUES[np.frombuffer(string, np.uint8, offset=8)], at, at + length).view(np.int64)
         out.append((int.from_bytes(string[:8], "big", signed=True), name, 0, len(at) if copies > 1 else 0, hashes))
-    return _found(out)
+    yield _found(out)
 
 
-def _repeated_in_range(table: pa.Table, length: int) -> pa.Table:
+def _repeated_in_range(runs: list[Iterator], length: int) -> Iterator[pa.RecordBatch]:
     """Merge a range's sorted runs; give each suffix's repeated strings as (offset, count)."""
     out: list[tuple] = []
     group: list[tuple[bytes, int, int]] = []  # the different suffixes of one anchor, with name and copies
@@ -226,16 +231,19 @@ def _repeated_in_range(table: pa.Table, length: int) -> pa.Table:
                 out.append((head, name, start, end - start, None))
                 start = marked.find(1, end)
 
-    for shared, string, (name, copies) in merged([_decoded(row) for row in table.to_pylist()]):
+    for shared, string, (name, copies) in merged(runs):
         if group and shared == len(string) == len(group[-1][0]):
             group[-1] = (string, name, group[-1][2] + copies)
             continue
         if shared < 8:
             close()
             group.clear()
+            if len(out) >= FOUND_ROWS:
+                yield _found(out)
+                out.clear()
         group.append((string, name, copies))
     close()
-    return _found(out)
+    yield _found(out)
 
 
 def repeated_strings(docs: DataFrame, key: str, text: str, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
@@ -250,7 +258,11 @@ def repeated_strings(docs: DataFrame, key: str, text: str, length: int = LENGTH,
 
     ranges = size // RANGE_BYTES + 1
     runs = texts.select("text").mapInArrow(lambda b: _sorted_runs(b, length, anchor, maybe, common, ranges), SORTED)
-    merge = lambda t: (_repeated_in_range if t["part"][0].as_py() < ranges else _kinds_in_range)(t, length)
+
+    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sorted_runs = [_decoded(row) for batch in batches for row in batch.to_pylist()]
+        yield from (_repeated_in_range if key[0].as_py() < ranges else _kinds_in_range)(sorted_runs, length)
+
     found = runs.groupBy("part").applyInArrow(merge, FOUND).checkpoint()
 
     # Equal strings have equal anchors, so both hashes together tell strings apart.
@@ -285,10 +297,11 @@ def without_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "
 
     All occurrences go, the first included, and matches never cross texts.  A cut
     may fall within a character, so ``kept`` is binary.  Null and empty texts have
-    no bytes.  ``key`` must be unique.
+    no bytes.  Rows with a null or repeated ``key`` are texts of their own.
     """
-    found = repeated_strings(docs, key, text, length).withColumnRenamed("id", "_id")
-    joined = docs.select(F.col(key), F.col(text).alias("_text")).join(found, F.col(key) == F.col("_id"), "left").select(key, "_text", "found")
+    docs = told_apart(docs.select(F.col(key), F.col(text).alias("_text")), key, "_text", "_id")
+    found = repeated_strings(docs, "_id", "_text", length).withColumnRenamed("id", "_id")
+    joined = docs.join(found, "_id", "left").select(key, "_text", "found")
     longs = [T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")]
     schema = T.StructType([joined.schema[0], T.StructField("kept", T.BinaryType()), *longs])
 
