@@ -9,12 +9,12 @@ rejected if that cosine is lower than nearly all labelled texts of its length ha
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +25,7 @@ UNKNOWN = "und"
 BITS = 12
 #: So many labelled texts of about one length tell which cosines are too low for it.
 FEWEST = 20
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 # ASCII letters and all bytes of non-ASCII characters stay; the rest separates.
 _FOLDED = np.array([b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], dtype=np.uint32)
@@ -125,6 +125,8 @@ class LanguageModel:
         languages, centroids, weights, least = self.languages, self.centroids, self.weights, self.least
 
         def compute(texts: pa.Array) -> list[pa.Array]:
+            if not languages:
+                return [pa.array([UNKNOWN] * len(texts)), pa.array(np.zeros(len(texts))), pa.array([True] * len(texts))]
             known = np.array([bool(t and LETTER.search(t)) for t in texts.to_pylist()], dtype=bool)
             counts = trigram_counts(texts)
             cosines = _unit(counts * weights) @ centroids.T
@@ -143,7 +145,8 @@ def fit_languages(
     """Learn centroids from at most about ``rows`` labelled texts, chosen by key hash.
 
     Texts without a label or a letter are left out.  ``per_language`` bounds the
-    centroids of a language.  Raises ``ValueError`` if nothing is left to learn from.
+    centroids of a language.  If nothing is left to learn from, the model knows no
+    language and gives every text ``und``.
     """
     wanted = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     sample = bounded_sample(wanted, key, rows).select(F.col(key).alias("_key"), F.col(lang).alias("_lang"), F.col(text).alias("_text"))
@@ -153,7 +156,8 @@ def fit_languages(
 
     found = append_columns(sample, "_text", [T.StructField("vector", T.BinaryType())], vectors, ["_key", "_lang"]).toArrow().sort_by("_key")
     if not len(found):
-        raise ValueError("no labelled text to learn languages from")
+        none = np.zeros((0, 1 << BITS), dtype=np.float32)
+        return LanguageModel([], none, none, np.zeros(BITS + 1))
     counts = np.stack([np.frombuffer(v, dtype=np.float16) for v in found["vector"].to_pylist()]).astype(np.float32)
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     rows_, names = _unit(counts * weights), np.array(found["_lang"].to_pylist())
