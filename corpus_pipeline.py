@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.benchmark import find_leaks
+from starload.llm.columns import told_apart
 from starload.llm.languages import fit_languages
 from starload.llm.near_duplicates import near_duplicate_groups
 from starload.llm.packing import pack_documents
@@ -33,9 +34,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near duplicates."""
-    groups = near_duplicate_groups(docs.select("doc_id", "text"))
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the lowest id of each group of near duplicates.
+
+    Documents with a null or repeated id are compared like all others.
+    """
+    told = told_apart(docs, "doc_id", "text", "_row")
+    groups = near_duplicate_groups(told.select("_row", "text"), "_row")
+    return told.join(groups.where("_row = component_id").select("_row"), "_row", "left_semi").select(docs.columns)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
