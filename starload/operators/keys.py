@@ -80,11 +80,16 @@ def add_range_column(df: DataFrame, column: str, ranges: int, out: str) -> DataF
     return Bucketizer(splits=splits, inputCol="_lead", outputCol=out).transform(staged).drop("_lead")
 
 
-def _size_in_bytes(df: DataFrame) -> int | None:
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
+def _size_in_bytes(df: DataFrame) -> int:
+    """Estimated size of ``df``: Spark's own, but no more than all its inputs together.
+
+    Spark multiplies the sizes of joined tables, far above what key joins return.
+    Inputs of unknown size, which Spark states as an exabyte or more, count as nothing.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    return min(int(str(plan.stats().sizeInBytes())), sum(s for s in sizes if s < 1 << 60))
 
 
 def default_ranges(df: DataFrame) -> int:
@@ -98,10 +103,7 @@ def default_ranges(df: DataFrame) -> int:
     floor = max(1, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     target = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)
-    size = _size_in_bytes(df)
-    # Spark states an exabyte or more where it doesn't know a size.
-    by_size = math.ceil(size / target) if size and target and size < 1 << 60 else 0
-    return max(floor, by_size)
+    return max(floor, math.ceil(_size_in_bytes(df) / target))
 
 
 def in_order(df: DataFrame, order_by: list[str], partitions: int | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from starload.operators.keys import assign_dense_keys, in_order
+from starload.operators.keys import assign_dense_keys, default_ranges, in_order
 from starload.plans import quality, reports, runs
 from starload.sources.files import read_source
 
@@ -67,3 +67,8 @@ def test_fact_totals_stay_decimal(spark, sf001):
     lines = reports.report_lines(spark, sf001)
     assert dict(lines.dtypes)["line_total"] == "decimal(14,2)"
     assert dict(reports.sales_by_country(spark, sf001).dtypes)["revenue"] == "decimal(24,2)"
+
+
+def test_joins_do_not_inflate_the_number_of_ranges(spark, sf001):
+    lines = reports.report_lines(spark, sf001)
+    assert default_ranges(lines) == 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
