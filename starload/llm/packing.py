@@ -1,11 +1,17 @@
 """Pack documents into training sequences with related documents side by side.
 
-Each input partition is a shard with inverted indexes of its own.  Documents are
-turned into token ids and wait in a pool.  A seed document opens a sequence, and
-BM25 over the pool's index finds its nearest unused neighbours, which fill the
-sequence in order.  The last one runs on into as many further sequences as it
-needs and seeds the one that it ends in, so no sequence needs padding.  Only a partition's last tokens can't fill one; they form
-sequences whose lengths are powers of two, which need no padding either.
+1. Every document is turned into token ids once, which are written.
+2. Spark counts in how many documents each token occurs.  There are no more counts
+   than the tokenizer has tokens, so every task can have them all.
+3. Documents are dealt to the shards of an inverted index by their most telling
+   tokens: those with the highest BM25 weights.  Related documents meet in one
+   shard, wherever they were stored, and a shard takes as many tokens as any other.
+4. In a shard, a seed document opens a sequence, and BM25, with the statistics of the
+   whole corpus, finds its nearest unused neighbours, which fill the sequence in order.
+
+The last document of a sequence runs on into as many further ones as it needs and seeds
+the one that it ends in, so no sequence needs padding.  Only a shard's last tokens can't
+fill one; they form sequences whose lengths are powers of two, which need no padding either.
 """
 
 from __future__ import annotations
@@ -25,10 +31,16 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from starload.llm.columns import blocks
+from starload.session import new_run_root
 
 LENGTH = 4096
 END = 2
+#: Tokens that a shard's index holds at a time, in the order of their documents' topics.
 POOL_TOKENS = 1 << 21
+#: Tokens for each task; with more than MOST_TASKS of them, tasks grow instead.
+TASK_TOKENS, MOST_TASKS = 1 << 22, 1 << 16
+#: So many telling tokens order the documents.
+TOPICS = ["_topic1", "_topic2", "_topic3"]
 CACHED_WORDS = 1 << 20
 K1, B = 1.2, 0.75
 
@@ -82,10 +94,80 @@ class WordTokenizer:
         return [np.frombuffer(b"".join(map(known.__getitem__, words)) + end, dtype=np.uint32) for words in split]
 
 
+class Statistics:
+    """What BM25 needs to know of the whole corpus: each token's rarity and the mean length."""
+
+    def __init__(self, documents: int, tokens: int, holding: dict[int, int]):
+        self.tokens = tokens
+        held = np.zeros(max(holding, default=0) + 1)
+        held[list(holding)] = list(holding.values())
+        self.rarity = np.log1p((documents - held + 0.5) / (held + 0.5))
+        self.shared = held > 1
+        self.mean = tokens / max(documents, 1)
+
+    def weights(self, tokens: np.ndarray, times: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        """BM25 weights of tokens that occur so many times in documents of these sizes."""
+        return self.rarity[tokens] * times * (K1 + 1) / (times + K1 * (1 - B + B * sizes / self.mean))
+
+
+def token_times(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different tokens of a document and how often each occurs; ``places`` is scratch space with a place for each token."""
+    places[ids] = np.arange(len(ids))
+    times = np.bincount(places[ids], minlength=len(ids))
+    last = np.flatnonzero(times)
+    return ids[last], times[last]
+
+
+def _documents(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(x, dtype=np.uint32) for x in batch["ids"].to_pylist()]
+
+
+def corpus_statistics(tokens: DataFrame, vocabulary: int) -> Statistics:
+    """Statistics of all documents in ``tokens``; each task adds up its own before they are shuffled."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, places = np.zeros(vocabulary + 2, dtype=np.int64), np.zeros(vocabulary, dtype=np.int64)
+        for batch in batches:
+            for ids in _documents(batch):
+                held[token_times(ids, places)[0]] += 1
+                held[vocabulary:] += (1, len(ids))
+        found = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(held[found])], names=["token", "documents"])
+
+    counts = tokens.select("ids").mapInArrow(run, "token long, documents long").groupBy("token").agg(F.sum("documents")).collect()
+    holding = dict(map(tuple, counts))
+    documents, total = holding.pop(vocabulary, 0), holding.pop(vocabulary + 1, 0)
+    return Statistics(documents, total, holding)
+
+
+def by_topic(tokens: DataFrame, corpus: Statistics) -> DataFrame:
+    """``tokens`` over shards of about equal size, documents with the same most telling tokens next to each other.
+
+    Tokens that no other document has tell nothing.  The key decides between
+    documents with the same topics, so any number of copies spreads over shards.
+    """
+    fields = [*tokens.schema.fields, *[T.StructField(c, T.IntegerType()) for c in TOPICS]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = np.zeros(len(corpus.rarity), dtype=np.int64)
+        for batch in batches:
+            topics = np.full((batch.num_rows, len(TOPICS)), -1, dtype=np.int32)
+            for row, ids in zip(topics, _documents(batch), strict=True):
+                found, times = token_times(ids, places)
+                weights = corpus.weights(found, times, len(ids)) * corpus.shared[found]
+                best = np.lexsort((found, -weights))[: len(row)]
+                row[: len(best)] = np.where(weights[best] > 0, found[best].astype(np.int64), -1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, topics.T.copy())], names=[f.name for f in fields])
+
+    shards = min(-(-corpus.tokens // TASK_TOKENS), MOST_TASKS)
+    dealt = tokens.mapInArrow(run, T.StructType(fields)).repartitionByRange(max(shards, 1), *TOPICS, "key")
+    return dealt.sortWithinPartitions(*TOPICS, "key", "ids").select("key", "ids")
+
+
 class Neighbours:
     """A BM25 inverted index over the token ids of a pool of documents."""
 
-    def __init__(self, docs: list[np.ndarray]):
+    def __init__(self, docs: list[np.ndarray], corpus: Statistics):
         self.count = len(docs)
         sizes = np.array([len(d) for d in docs])
         keys, times = np.unique(np.concatenate(docs).astype(np.int64) * self.count + np.repeat(np.arange(self.count), sizes), return_counts=True)
@@ -93,9 +175,7 @@ class Neighbours:
         fresh = np.concatenate([[True], terms[1:] != terms[:-1]])
         self.starts = np.append(np.flatnonzero(fresh), len(terms))
         self.list_of = np.cumsum(fresh) - 1
-        held = np.diff(self.starts)
-        rarity = np.log1p((self.count - held + 0.5) / (held + 0.5))
-        self.weights = rarity[self.list_of] * times * (K1 + 1) / (times + K1 * (1 - B + B * (sizes / sizes.mean())[self.docs]))
+        self.weights = corpus.weights(terms, times, sizes[self.docs])
         self.by_doc = np.argsort(self.docs, kind="stable")
         self.doc_starts = np.searchsorted(self.docs[self.by_doc], np.arange(self.count + 1))
 
@@ -110,10 +190,10 @@ class Neighbours:
 
 
 class Packer:
-    """Packs one partition's documents; gives rows of (key, start, ids, document's ids, sequence, offset)."""
+    """Packs one shard's documents; gives rows of (key, start, ids, document's ids, sequence, offset)."""
 
-    def __init__(self, first_sequence: int, length: int):
-        self.sequence, self.length, self.filled = first_sequence, length, 0
+    def __init__(self, first_sequence: int, length: int, corpus: Statistics):
+        self.sequence, self.length, self.filled, self.corpus = first_sequence, length, 0, corpus
 
     def _put(self, key: int, ids: np.ndarray, start: int) -> Iterator[tuple]:
         """Add a document from ``start`` on to the open sequence and, where it is full, to the next ones."""
@@ -128,7 +208,7 @@ class Packer:
     def pool(self, docs: list[tuple[int, np.ndarray]]) -> Iterator[tuple]:
         if not docs:
             return
-        index = Neighbours([ids for _, ids in docs])
+        index = Neighbours([ids for _, ids in docs], self.corpus)
         unused = np.ones(len(docs), dtype=bool)
         seed = 0
         while unused.any():
@@ -166,8 +246,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
     it), ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset`` in
     the sequence, and ``ids`` unless ``with_ids`` is off.  ``key`` must be an
     integer; rows with a repeated key are packed one by one.  ``tokenizer`` is a
-    tokenizer file that every executor can read.
+    tokenizer file that the driver and every executor can read.  Token ids are
+    written to the shared folder once.
     """
+    spark = docs.sparkSession
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     fields = [T.StructField(key, source.schema["key"].dataType), *[T.StructField(c, T.LongType()) for c in ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")]]
     if with_ids:
@@ -182,8 +264,20 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
             arrays.append(pa.array([x.astype(np.int32) for x in ids], pa.list_(pa.int32())))
         return pa.RecordBatch.from_arrays(arrays, names=names)
 
+    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_tokenizer(tokenizer)
+        for batch in batches:
+            for block in blocks(batch, "text"):
+                ids = [x.tobytes() for x in words.ids(block["text"].to_pylist())]
+                yield pa.RecordBatch.from_arrays([block["key"], pa.array(ids, pa.binary())], names=["key", "ids"])
+
+    path = f"{new_run_root(spark, 'packing')}/tokens"
+    source.mapInArrow(tokenized, T.StructType([source.schema["key"], T.StructField("ids", T.BinaryType())])).write.parquet(path)
+    tokens = spark.read.parquet(path)
+    corpus = corpus_statistics(tokens, Tokenizer.from_file(tokenizer).get_vocab_size())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = word_tokenizer(tokenizer), Packer(TaskContext.get().partitionId() << 36, length)
+        packer = Packer(TaskContext.get().partitionId() << 36, length, corpus)
         waiting: list[tuple[int, np.ndarray]] = []
         open_rows: list[tuple] = []  # of the sequence that isn't full yet
         held = 0
@@ -202,10 +296,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
                 yield batch_of(done)
 
         for batch in batches:
-            for block in blocks(batch, "text"):
-                for key_, ids in zip(block["key"].to_pylist(), words.ids(block["text"].to_pylist()), strict=True):
-                    waiting.append((key_, ids))
-                    held += len(ids)
+            for key_, ids in zip(batch["key"].to_pylist(), _documents(batch), strict=True):
+                waiting.append((key_, ids))
+                held += len(ids)
                 if held >= POOL_TOKENS:
                     yield from finished(packer.pool(waiting))
                     waiting, held = [], 0
@@ -215,7 +308,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
             rows = list(_split_tail(tail, length)) if tail else open_rows
             yield batch_of(rows)
 
-    return source.mapInArrow(run, T.StructType(fields))
+    return by_topic(tokens, corpus).mapInArrow(run, T.StructType(fields))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
