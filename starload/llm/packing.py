@@ -43,6 +43,8 @@ TASK_TOKENS, MOST_TASKS = 1 << 22, 1 << 16
 TOPICS = ["_topic1", "_topic2", "_topic3"]
 CACHED_WORDS = 1 << 20
 K1, B = 1.2, 0.75
+#: A token is common in an index if one in so many of its documents holds it.
+COMMON = 16
 
 
 def _stem_and_marks(word: str) -> tuple[str, str]:
@@ -155,8 +157,11 @@ def by_topic(tokens: DataFrame, corpus: Statistics) -> DataFrame:
             for row, ids in zip(topics, _documents(batch), strict=True):
                 found, times = token_times(ids, places)
                 weights = corpus.weights(found, times, len(ids)) * corpus.shared[found]
-                best = np.lexsort((found, -weights))[: len(row)]
-                row[: len(best)] = np.where(weights[best] > 0, found[best].astype(np.int64), -1)
+                for place in range(min(len(row), len(found))):
+                    best = weights.argmax()
+                    if weights[best] <= 0:
+                        break
+                    row[place], weights[best] = found[best], 0
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, topics.T.copy())], names=[f.name for f in fields])
 
     shards = min(-(-corpus.tokens // TASK_TOKENS), MOST_TASKS)
@@ -178,13 +183,22 @@ class Neighbours:
         self.weights = corpus.weights(terms, times, sizes[self.docs])
         self.by_doc = np.argsort(self.docs, kind="stable")
         self.doc_starts = np.searchsorted(self.docs[self.by_doc], np.arange(self.count + 1))
+        # Lists with many of the documents are rows of a matrix, which add up faster.
+        common = np.flatnonzero(np.diff(self.starts) * COMMON > self.count)
+        self.row_of = np.full(len(self.starts), -1)
+        self.row_of[common] = np.arange(len(common))
+        rows = self.row_of[self.list_of]
+        self.rows = np.zeros((len(common), self.count), dtype=np.float32)
+        self.rows[rows[rows >= 0], self.docs[rows >= 0]] = self.weights[rows >= 0]
 
     def nearest(self, seed: int, unused: np.ndarray) -> np.ndarray:
         """Unused documents, best match first (ties by position)."""
         lists = self.list_of[self.by_doc[self.doc_starts[seed] : self.doc_starts[seed + 1]]]
+        rows = self.row_of[lists]
+        lists = lists[rows < 0]
         starts, sizes = self.starts[lists], self.starts[lists + 1] - self.starts[lists]
         at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        scores = np.bincount(self.docs[at], weights=self.weights[at], minlength=self.count)
+        scores = np.bincount(self.docs[at], weights=self.weights[at], minlength=self.count) + self.rows[rows[rows >= 0]].sum(axis=0)
         left = np.flatnonzero(unused)
         return left[np.argsort(-scores[left], kind="stable")]
 
