@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.plans.reports import report_lines
+from starload.session import shared_root
 
 PARTNERS = 10
 
@@ -16,9 +17,11 @@ def bought_together(lines: DataFrame, partners: int = PARTNERS) -> DataFrame:
     Two products score the orders with both, divided by the orders with at least
     one of them; ties go to the lower partner_id.  Repeated lines count once.  Each
     pair is counted once, lower id first, and added up before it is shuffled, so
-    what moves is bounded by the different pairs and not by the orders.
+    what moves is bounded by the different pairs and not by the orders.  The
+    different lines are written once, as they are needed four times.
     """
-    baskets = lines.select("order_id", "product_id").distinct()
+    shared_root(lines.sparkSession)
+    baskets = lines.select("order_id", "product_id").distinct().checkpoint()
     orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     other = baskets.select("order_id", F.col("product_id").alias("partner_id"))
     pairs = baskets.join(other, "order_id").where("product_id < partner_id").groupBy("product_id", "partner_id").agg(F.count(F.lit(1)).alias("orders_together"))

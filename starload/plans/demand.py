@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.plans.reports import report_lines
+from starload.session import shared_root
 
 #: Months that a forecast averages, and past months on which its settings are tried.
 HISTORY, TRIALS = 6, 3
@@ -34,6 +35,7 @@ def forecast_units(lines: DataFrame, month: dt.date) -> DataFrame:
     forecast the last TRIALS months with the least absolute error, over all
     products.  Every product with an earlier line gets a forecast of 0 or more.
     """
+    shared_root(lines.sparkSession)
     months = month.year * 12 + month.month
     day = F.col("date_sk")
     age = F.lit(months) - (F.floor(day / 10000) * 12 + F.floor(day / 100) % 100)

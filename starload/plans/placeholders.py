@@ -26,7 +26,7 @@ from starload.plans.sales import (
     write_dim_customer,
     write_dim_product,
 )
-from starload.session import new_run_root
+from starload.session import new_run_root, shared_root
 from starload.sources.specs import STAGING
 from starload.sources.store import TableStore, WarehouseVersions
 
@@ -66,6 +66,7 @@ def load_with_placeholders(
 
     The version also has ``dw.placeholders``: which run added each placeholder, and which one filled it.
     """
+    shared_root(spark)
     versions = WarehouseVersions(spark, warehouse_root)
     previous = versions.current()
     store = versions.begin()
