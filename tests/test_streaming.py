@@ -12,6 +12,7 @@ from starload.streaming.daily_counts import start_daily_order_counts
 from starload.streaming.dimensions import UPDATE_SCHEMA, drain, start_customer_upserts
 from starload.streaming.fact import start_fact_stream
 from starload.streaming.staging import start_order_items_staging
+from starload.streaming.state import BUCKETS, bucket_of
 
 HEADERS = "order_id long, customer_id long, order_date timestamp_ntz, status string, extracted_at timestamp_ntz"
 ITEMS = "order_item_id long, order_id long, product_id long, quantity int, unit_price decimal(12,2), extracted_at timestamp_ntz"
@@ -104,3 +105,9 @@ def test_known_customers_are_updated_before_their_batch_ends(spark):
     land(spark, f"{d}/in", UPDATE_SCHEMA, [row(5, "Puno", 1, None)])
     start_customer_upserts(spark, f"{d}/in", store, f"{d}/ck").awaitTermination()
     assert sorted((r["customer_sk"], r["customer_id"]) for r in drain(store).collect()) == [(1, 1), (2, 5), (3, 9)]
+
+
+def test_streams_deal_keys_over_few_state_entries(spark):
+    keys = spark.range(5000).select(F.when(F.col("id") > 0, F.col("id")).alias("key")).select(bucket_of("key").alias("bucket"))
+    assert keys.distinct().count() <= BUCKETS + 1
+    assert keys.where(f"bucket = {BUCKETS}").count() == 1
