@@ -1,10 +1,15 @@
-"""Running violation counts over the stream of order-line extracts."""
+"""Running violation counts over the stream of order-line extracts.
+
+The state keeps the line ids seen so far, in buckets.  A micro-batch compares its ids
+with a whole bucket at once.
+"""
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starload.sources.specs import STAGING
 from starload.sources.store import TableStore
+from starload.streaming.state import bucket_of
 
 # Ship this module's per-group functions with the tasks, so executors need
 # no copy of the package on their import path.
@@ -21,32 +27,39 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHECKS = ["rows", "null_key", "bad_quantity", "repeated_id"]
 DELTA_SCHEMA = "rows long, null_key long, bad_quantity long, repeated_id long"
-
-
-def _repeated(n: int) -> int:
-    return n if n > 1 else 0
-
-
-def _count_id(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order_item_id: rows seen so far is the state; emit this batch's count changes."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    before = state.get[0] if state.exists else 0
-    after = before + len(pdf)
-    state.update((after,))
-    yield pd.DataFrame(
-        {
-            "rows": [len(pdf)],
-            "null_key": [int((pdf["order_id"].isna() | pdf["product_id"].isna()).sum())],
-            "bad_quantity": [int((pdf["quantity"].notna() & (pdf["quantity"] <= 0)).sum())],
-            "repeated_id": [_repeated(after) - _repeated(before)],
-        }
+# The ids seen on one row so far and those seen on several, as 64-bit integers.
+SEEN = "once binary, often binary"
+
+
+def _count_bucket(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What a micro-batch adds to the counts with the ids of one bucket."""
+    counts, found = np.zeros(3, np.int64), []
+    for pdf in batches:
+        counts += [len(pdf), pdf["null_key"].sum(), pdf["bad_quantity"].sum()]
+        found.append(pdf["order_item_id"].value_counts(sort=False))
+    rows = pd.concat(found).groupby(level=0).sum()
+    ids, rows = rows.index.to_numpy(np.int64), rows.to_numpy()
+    once, often = (np.frombuffer(b, np.int64) for b in (state.get if state.exists else (b"", b"")))
+    second, known = np.isin(ids, once), np.isin(ids, often)
+    repeated = second | known | (rows > 1)
+    state.update(
+        (
+            np.concatenate([once[~np.isin(once, ids[second])], ids[~repeated]]).tobytes(),
+            np.concatenate([often, ids[repeated & ~known]]).tobytes(),
+        )
     )
+    # The first row of an id counts as repeated once there is a second.
+    yield pd.DataFrame([[*counts, rows[repeated].sum() + second.sum()]], columns=CHECKS)
 
 
 def count_deltas(items: DataFrame) -> DataFrame:
-    return items.select("order_item_id", "order_id", "product_id", "quantity").groupBy("order_item_id").applyInPandasWithState(
-        _count_id, DELTA_SCHEMA, "seen long", "append", GroupStateTimeout.NoTimeout
+    rows = items.select(
+        bucket_of("order_item_id").alias("bucket"),
+        F.coalesce("order_item_id", F.lit(0)).alias("order_item_id"),
+        (F.col("order_id").isNull() | F.col("product_id").isNull()).alias("null_key"),
+        F.coalesce(F.col("quantity") <= 0, F.lit(False)).alias("bad_quantity"),
     )
+    return rows.groupBy("bucket").applyInPandasWithState(_count_bucket, DELTA_SCHEMA, SEEN, "append", GroupStateTimeout.NoTimeout)
 
 
 def _publisher(store: TableStore, table: str):

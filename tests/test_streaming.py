@@ -11,6 +11,7 @@ from starload.sources.store import TableStore
 from starload.streaming.daily_counts import start_daily_order_counts
 from starload.streaming.dimensions import UPDATE_SCHEMA, drain, start_customer_upserts
 from starload.streaming.fact import start_fact_stream
+from starload.streaming.quality import CHECKS, start_quality_counts
 from starload.streaming.staging import start_order_items_staging
 from starload.streaming.state import BUCKETS, bucket_of
 
@@ -111,3 +112,19 @@ def test_streams_deal_keys_over_few_state_entries(spark):
     keys = spark.range(5000).select(F.when(F.col("id") > 0, F.col("id")).alias("key")).select(bucket_of("key").alias("bucket"))
     assert keys.distinct().count() <= BUCKETS + 1
     assert keys.where(f"bucket = {BUCKETS}").count() == 1
+
+
+def test_quality_counts_follow_ids_over_increments(spark):
+    d = tempfile.mkdtemp(prefix="starload-stream-")
+    store = TableStore(spark, f"{d}/wh")
+    row = lambda i, product=7, quantity=1: (i, 10, product, quantity, None, None)
+    increments = [
+        ([row(1), row(2), row(2), row(None)], (4, 0, 0, 2)),
+        ([row(1, None), row(3, 7, 0), row(None, 7, None)], (7, 1, 1, 6)),
+        ([row(1), row(2), row(4, 7, -1)], (10, 1, 2, 8)),
+    ]
+    for rows, want in increments:
+        land(spark, f"{d}/in", ITEMS, rows)
+        start_quality_counts(spark, f"{d}/in", store, f"{d}/ck").awaitTermination()
+        got = {r["check_name"]: r["violations"] for r in store.read("dq.order_item_counts").collect()}
+        assert tuple(got[c] for c in CHECKS) == want
