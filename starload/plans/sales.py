@@ -24,7 +24,7 @@ from starload.operators.merge import KeyViolation, require_unique_key, require_u
 from starload.session import new_run_root
 from starload.sources.files import read_source
 from starload.sources.specs import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, STAGING
-from starload.sources.store import TableStore, WarehouseVersions
+from starload.sources.store import COMPRESSION, TableStore, WarehouseVersions
 
 CALENDAR_2026 = (dt.date(2026, 1, 1), dt.date(2026, 12, 31))
 CUSTOMER_ATTRS = ["full_name", "city", "country_code"]
@@ -32,8 +32,8 @@ PRODUCT_ATTRS = ["product_name", "category_name", "unit_price"]
 FACT_COLUMNS = FACT_SALES.column_names
 FACT_KEYS = ["sale_sk", "date_sk", "customer_sk", "product_sk", "order_id"]
 # sale_sk follows the source line id, then the line's own values, so equal
-# inputs always number the same way.
-FACT_ORDER = ["order_item_id", "quantity", "unit_price", "date_sk", "customer_sk", "product_sk", "order_id", "line_total"]
+# inputs always number the same way.  The line total follows from these.
+FACT_ORDER = ["order_item_id", "quantity", "unit_price", "date_sk", "customer_sk", "product_sk", "order_id"]
 # Calendars up to this many days are broadcast to the fact join.
 CALENDAR_BROADCAST_DAYS = 200_000
 
@@ -218,15 +218,18 @@ def build_fact(
     """Join, write the lines once in the order of their keys, number them and publish ``dw.fact_sales``.
 
     The sorted lines go to a scratch folder, from where numbering moves no row.
-    A line total that overflows fails this first write, before anything is
-    published, so the previous fact stays current.
+    Only what orders them is moved, and only what the fact needs is written.
+    A line total that overflows fails the write of the fact before it is
+    published, so the previous one stays current.
     """
     spark = stg_items.sparkSession
     scratch = store.scratch_path("fact_lines")
     lines = fact_lines(stg_items, stg_orders, dim_customer, dim_product, dim_date, calendar_rows=calendar_rows)
     try:
-        in_order(lines, FACT_ORDER).write.parquet(scratch)
-        fact = number_places(spark.read.parquet(scratch), "sale_sk").select(*FACT_COLUMNS)
+        placed = in_order(lines.select(*FACT_ORDER), FACT_ORDER).drop("order_item_id")
+        placed.write.option("compression", COMPRESSION).parquet(scratch)
+        fact = number_places(spark.read.parquet(scratch), "sale_sk")
+        fact = fact.withColumn("line_total", line_total(F.col("quantity"), F.col("unit_price"))).select(*FACT_COLUMNS)
         store.write("dw.fact_sales", fact, validate=validate_fact)
     finally:
         store.drop_scratch(scratch)

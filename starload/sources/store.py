@@ -22,6 +22,8 @@ from starload.functions.names import is_plain_identifier
 
 COMMITTED = "_COMMITTED"
 COMPLETE = "_COMPLETE"
+# Loads write every row several times, so smaller files save more than packing them costs.
+COMPRESSION = "zstd"
 
 
 class _FS:
@@ -114,7 +116,7 @@ class TableStore:
         the version.  Returns the committed version's path.
         """
         path = f"{self.table_path(name)}/{new_version_id()}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", COMPRESSION)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -136,7 +138,7 @@ class TableStore:
             if done.partition(".")[0] == version:
                 return f"{base}/{done}"
         path = f"{base}/{version}.{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(path)
         self._fs.touch(f"{path}/{COMMITTED}")
         return path
 

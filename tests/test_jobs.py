@@ -81,6 +81,20 @@ def test_overflowing_line_keeps_previous_warehouse(spark, landed):
     assert WarehouseVersions(spark, root).current().read("dw.fact_sales").count() == first
 
 
+def test_fact_load_writes_only_what_the_fact_needs(spark, monkeypatch):
+    # Made-up tables with a single sale.
+    store = TableStore(spark, tempfile.mkdtemp(prefix="starload-wh-"))
+    items = spark.createDataFrame([(1, 2, 3, 4, Decimal("1.25"))], "order_item_id long, order_id long, product_id long, quantity int, unit_price decimal(12,2)")
+    orders = spark.createDataFrame([(2, 5, ts("2026-03-01 08:00:00"))], "order_id long, customer_id long, order_date timestamp_ntz")
+    dims = [spark.createDataFrame([(1, i)], f"{n}_sk int, {n}_id long") for n, i in (("customer", 5), ("product", 3))]
+    written = []
+    drop = store.drop_scratch
+    monkeypatch.setattr(store, "drop_scratch", lambda path: (written.extend(spark.read.parquet(path).columns), drop(path)))
+    fact = sales.build_fact(store, items, orders, *dims, spark.createDataFrame([(20260301,)], "date_sk int"), 1)
+    assert [tuple(r) for r in fact.collect()] == [(1, 20260301, 1, 1, 2, 4, Decimal("1.25"), Decimal("5.00"))]
+    assert set(written) == set(sales.FACT_COLUMNS) - {"sale_sk", "line_total"} | {"_place"}
+
+
 def test_rerun_keeps_keys_stable(spark, sf001):
     root = tempfile.mkdtemp(prefix="starload-wh-")
     a = sales.load_warehouse(spark, sf001, root)
