@@ -36,6 +36,11 @@ def require_unique_keys(df: DataFrame, keys: list[str], what: str) -> None:
         raise KeyViolation(f"{what}: " + "; ".join(problems))
 
 
+def known_keys(dim: DataFrame, business_key: str) -> DataFrame:
+    """The business keys of a dimension, to join with; they are shuffled and never collected for a broadcast."""
+    return dim.select(business_key).hint("merge")
+
+
 def scd1_merge(
     target: DataFrame | None,
     source: DataFrame,
@@ -70,7 +75,7 @@ def scd1_merge(
         business_key,
         *[F.when(F.col("_in_src"), F.col(f"_src_{a}")).otherwise(F.col(a)).alias(a) for a in attributes],
     )
-    new_rows = src.join(tgt.select(business_key), business_key, "left_anti")
+    new_rows = src.join(known_keys(tgt, business_key), business_key, "left_anti")
     top = tgt.agg(F.max(surrogate_key)).first()[0]
     keyed = assign_dense_keys(new_rows, surrogate_key, [business_key], start=(top or 0) + 1, key_type=key_type)
     return kept.unionByName(keyed.select(surrogate_key, business_key, *attributes))

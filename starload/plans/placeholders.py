@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starload.operators.calendar import calendar_days
 from starload.operators.conform import conform
 from starload.operators.keys import assign_dense_keys
+from starload.operators.merge import known_keys
 from starload.plans.refresh import member_sales, night_sources
 from starload.plans.sales import (
     CALENDAR_2026,
@@ -40,7 +41,7 @@ def missing_members(dim: DataFrame, named: DataFrame, surrogate_key: str, busine
 
     Keys go on from the largest, by ascending id; attributes are ``values`` or null.
     """
-    ids = named.select(business_key).where(F.col(business_key).isNotNull()).distinct().join(dim, business_key, "left_anti")
+    ids = named.select(business_key).where(F.col(business_key).isNotNull()).distinct().join(known_keys(dim, business_key), business_key, "left_anti")
     top = dim.agg(F.max(surrogate_key)).first()[0] or 0
     keyed = assign_dense_keys(ids, surrogate_key, [business_key], start=top + 1, key_type="int")
     given = {surrogate_key, business_key}

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starload.operators.merge import known_keys
 from starload.plans.dimensions import staged_batch
 from starload.plans.sales import merge_customers
 from starload.sources.store import TableStore
@@ -31,7 +32,7 @@ def _merge(store: TableStore, rows: DataFrame, batch: int, tag: str, known_only:
     dim = store.read(DIM)
     source = staged_batch(rows, batch, "customers")
     if known_only:
-        source = source.join(dim.select("customer_id"), "customer_id", "left_semi")
+        source = source.join(known_keys(dim, "customer_id"), "customer_id", "left_semi")
     store.write_named(DIM, merge_customers(dim, source), f"{tag}-{batch:06d}")
 
 
@@ -50,7 +51,7 @@ def upsert_increment(store: TableStore, increment: DataFrame, tag: str, final: b
     for b in batches:
         _merge(store, rows, b, tag, known_only=b not in complete)
     still_open = rows.where(~F.col("batch_no").isin(complete)) if complete else rows
-    waiting = still_open.join(store.read(DIM).select("customer_id"), "customer_id", "left_anti")
+    waiting = still_open.join(known_keys(store.read(DIM), "customer_id"), "customer_id", "left_anti")
     store.write_named(PENDING, waiting.select(*rows.columns), tag)
 
 

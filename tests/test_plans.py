@@ -3,6 +3,7 @@
 import pytest
 
 from starload.operators.keys import assign_dense_keys, default_ranges, in_order
+from starload.operators.merge import known_keys
 from starload.plans import quality, reports, runs
 from starload.sources.files import read_source
 
@@ -72,3 +73,11 @@ def test_fact_totals_stay_decimal(spark, sf001):
 def test_joins_do_not_inflate_the_number_of_ranges(spark, sf001):
     lines = reports.report_lines(spark, sf001)
     assert default_ranges(lines) == 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_known_keys_stay_off_the_driver(spark):
+    dim = spark.range(100).withColumnRenamed("id", "customer_id")
+    rows = spark.range(90, 110).withColumnRenamed("id", "customer_id")
+    new = rows.join(known_keys(dim, "customer_id"), "customer_id", "left_anti")
+    assert "Broadcast" not in physical(new)
+    assert sorted(r[0] for r in new.collect()) == list(range(100, 110))
