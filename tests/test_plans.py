@@ -4,7 +4,7 @@ import pytest
 
 from starload.operators.keys import assign_dense_keys, default_ranges, in_order
 from starload.operators.merge import known_keys
-from starload.plans import quality, reports, runs
+from starload.plans import baskets, quality, reports, runs
 from starload.sources.files import read_source
 
 BANNED = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
@@ -81,3 +81,17 @@ def test_known_keys_stay_off_the_driver(spark):
     new = rows.join(known_keys(dim, "customer_id"), "customer_id", "left_anti")
     assert "Broadcast" not in physical(new)
     assert sorted(r[0] for r in new.collect()) == list(range(100, 110))
+
+
+def test_more_basket_lines_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "LINES_PER_TASK", 10)
+    sold = [(o, p) for o in range(60) for p in range(8) if (o * p) % 3 != 1] * 2
+    orders = {p: {o for o, q in sold if q == p} for p in range(8)}
+    want = set()
+    for p in orders:
+        both = {q: len(orders[p] & orders[q]) for q in orders if q != p and orders[p] & orders[q]}
+        scores = sorted((-n / len(orders[p] | orders[q]), q, n) for q, n in both.items())[:3]
+        want |= {(p, rank, q, n, -score) for rank, (score, q, n) in enumerate(scores, 1)}
+    found = baskets.bought_together(spark.createDataFrame(sold, "order_id long, product_id long"), 3)
+    assert {tuple(r) for r in found.collect()} == want
+    assert found.rdd.getNumPartitions() == -(-len(sold) // 10)
