@@ -43,3 +43,16 @@ def test_host_text_equals_brute_force(spark):
     table = spark.createDataFrame(rows, "page_id long, url string, html string, text string").repartition(5)
     assert {r["page_id"]: r["text"] for r in main_text(table).collect()} == want
     assert main_text(table.limit(0)).count() == 0
+
+
+def test_articles_are_compared_over_their_host(spark):
+    # Made up for the test: a notice and a quoted licence stand in articles of several pages.
+    notice = "<article><h2>Notice</h2><p>our shop is closed on all public holidays this year</article>"
+    licence = "you may copy and share this text as long as you name us"
+    stories = [f"story {i} tells what happened on day {i} in town {i} and who saw it" for i in range(5)]
+    rows = [(i, "http://a.example/x", f"<main>{notice}<article><p>{s}<p>{licence}</article></main>") for i, s in enumerate(stories)]
+    rows += [(10, "http://a.example/y", notice), (11, "http://b.example/y", f"{notice}<article>x</article>"), (12, "http://a.example/z", f"<div>{licence}</div><div>own words</div>")]
+    shown = "Notice our shop is closed on all public holidays this year"
+    want = {i: f"{s} {licence}" for i, s in enumerate(stories)} | {10: shown, 11: f"{shown} x", 12: "own words"}
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()
+    assert {r["page_id"]: r["text"] for r in found} == want
