@@ -254,7 +254,8 @@ def repeated_strings(docs: DataFrame, key: str, text: str, length: int = LENGTH,
     maybe = maybe_repeated(texts, "text", lambda t: _suffixes(t, length, anchor)[4], (length - anchor) // 2)
     places = append_columns(texts, "text", [T.StructField("places", T.ArrayType(PLACE))], lambda t: _places(t, length, anchor, maybe), ["id"]).select("id", F.inline("places")).checkpoint()
     kinds = places.select("anchor", "suffix").distinct().groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
-    common = MaybeAmong(kinds.where(F.col("kinds") > MOST_KINDS), "anchor", maybe.width)
+    # Each common anchor has hundreds of suffixes, so there are few, and every Python worker holds these bits.
+    common = MaybeAmong(kinds.where(F.col("kinds") > MOST_KINDS), "anchor", maybe.width // 16)
 
     ranges = size // RANGE_BYTES + 1
     runs = texts.select("text").mapInArrow(lambda b: _sorted_runs(b, length, anchor, maybe, common, ranges), SORTED)
