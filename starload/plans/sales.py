@@ -24,7 +24,7 @@ from starload.operators.merge import KeyViolation, require_unique_key, require_u
 from starload.session import new_run_root
 from starload.sources.files import read_source
 from starload.sources.specs import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, STAGING
-from starload.sources.store import COMPRESSION, TableStore, WarehouseVersions
+from starload.sources.store import PACKED, TableStore, WarehouseVersions
 
 CALENDAR_2026 = (dt.date(2026, 1, 1), dt.date(2026, 12, 31))
 CUSTOMER_ATTRS = ["full_name", "city", "country_code"]
@@ -227,7 +227,7 @@ def build_fact(
     lines = fact_lines(stg_items, stg_orders, dim_customer, dim_product, dim_date, calendar_rows=calendar_rows)
     try:
         placed = in_order(lines.select(*FACT_ORDER), FACT_ORDER).drop("order_item_id")
-        placed.write.option("compression", COMPRESSION).parquet(scratch)
+        placed.write.options(**PACKED).parquet(scratch)
         fact = number_places(spark.read.parquet(scratch), "sale_sk")
         fact = fact.withColumn("line_total", line_total(F.col("quantity"), F.col("unit_price"))).select(*FACT_COLUMNS)
         store.write("dw.fact_sales", fact, validate=validate_fact)

@@ -23,7 +23,8 @@ from starload.functions.names import is_plain_identifier
 COMMITTED = "_COMMITTED"
 COMPLETE = "_COMPLETE"
 # Loads write every row several times, so smaller files save more than packing them costs.
-COMPRESSION = "zstd"
+# The second format version stores ids and times as differences.
+PACKED = {"compression": "zstd", "parquet.writer.version": "PARQUET_2_0"}
 
 
 class _FS:
@@ -116,7 +117,7 @@ class TableStore:
         the version.  Returns the committed version's path.
         """
         path = f"{self.table_path(name)}/{new_version_id()}"
-        writer = df.write.mode("errorifexists").option("compression", COMPRESSION)
+        writer = df.write.mode("errorifexists").options(**PACKED)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -138,7 +139,7 @@ class TableStore:
             if done.partition(".")[0] == version:
                 return f"{base}/{done}"
         path = f"{base}/{version}.{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(path)
+        df.write.mode("errorifexists").options(**PACKED).parquet(path)
         self._fs.touch(f"{path}/{COMMITTED}")
         return path
 

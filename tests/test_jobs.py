@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import pathlib
 import tempfile
 from decimal import Decimal
 
@@ -95,6 +96,13 @@ def test_fact_load_writes_only_what_the_fact_needs(spark, monkeypatch):
     assert set(written) == set(sales.FACT_COLUMNS) - {"sale_sk", "line_total"} | {"_place"}
 
 
+def test_written_ids_are_stored_as_differences(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    path = store.write("stg.lines", spark.range(1_500_000, 4_500_000, numPartitions=1))
+    assert sum(f.stat().st_size for f in pathlib.Path(path).glob("*.parquet")) < 300_000
+    assert store.read("stg.lines").agg(F.count("id"), F.min("id"), F.max("id")).first() == (3_000_000, 1_500_000, 4_499_999)
+
+
 def test_rerun_keeps_keys_stable(spark, sf001):
     root = tempfile.mkdtemp(prefix="starload-wh-")
     a = sales.load_warehouse(spark, sf001, root)
