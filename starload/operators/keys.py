@@ -48,18 +48,30 @@ def _as_sortable_double(dtype: T.DataType, c: Column) -> Column | None:
 CUT_SAMPLE = 0.1
 
 
-def range_cuts(df: DataFrame, column: str, ranges: int) -> list[float]:
-    """At most ``ranges`` - 1 values of the double ``column`` that split it about evenly.
+def _range_tops(df: DataFrame, column: str, ranges: int) -> list[tuple[float, int]]:
+    """The largest value of each of about even ``ranges`` of the double ``column``, and how many sampled rows it holds.
 
-    A sample is partitioned by range, and each partition gives its largest
-    value.  No task sees more than its own partition, and the driver gets one
-    number from each.
+    A sample is partitioned by range, and each partition gives two numbers.  No
+    task sees more than its own partition.
     """
+    kept = df.where(F.col(column).isNotNull() & ~F.isnan(column)).sample(CUT_SAMPLE, seed=7)
+    tops = kept.repartitionByRange(ranges, column).groupBy(F.spark_partition_id()).agg(F.max(column).alias("top"), F.count(F.lit(1)).alias("rows"))
+    return [(r["top"], r["rows"]) for r in tops.collect()]
+
+
+def range_cuts(df: DataFrame, column: str, ranges: int) -> list[float]:
+    """At most ``ranges`` - 1 values of the double ``column`` that split it about evenly."""
     if ranges < 2:
         return []
-    kept = df.where(F.col(column).isNotNull() & ~F.isnan(column)).sample(CUT_SAMPLE, seed=7)
-    tops = kept.repartitionByRange(ranges, column).groupBy(F.spark_partition_id()).agg(F.max(column).alias("top")).collect()
-    return sorted({r["top"] for r in tops if not math.isinf(r["top"])})[: ranges - 1]
+    return sorted({top for top, _ in _range_tops(df, column, ranges) if not math.isinf(top)})[: ranges - 1]
+
+
+def _cut(df: DataFrame, lead: Column, cuts: list[float], out: str) -> DataFrame:
+    """Add ``out``: the index of the range between ``cuts`` that holds ``lead``; nulls fall in the first."""
+    if not cuts:
+        return df.withColumn(out, F.lit(0.0))
+    staged = df.withColumn("_lead", F.coalesce(lead, F.lit(-math.inf)))
+    return Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_lead", outputCol=out).transform(staged).drop("_lead")
 
 
 def add_range_column(df: DataFrame, column: str, ranges: int, out: str) -> DataFrame:
@@ -69,15 +81,10 @@ def add_range_column(df: DataFrame, column: str, ranges: int, out: str) -> DataF
     range), so every range is a contiguous slice of the ordering.  The column
     must be a number, date or time.
     """
-    lead_num = _as_sortable_double(df.schema[column].dataType, F.col(column))
-    if lead_num is None:
+    lead = _as_sortable_double(df.schema[column].dataType, F.col(column))
+    if lead is None:
         raise TypeError(f"cannot cut {column} into ranges: it is neither a number, a date nor a time")
-    cuts = range_cuts(df.select(lead_num.alias("_lead")), "_lead", ranges)
-    if not cuts:
-        return df.withColumn(out, F.lit(0.0))
-    staged = df.withColumn("_lead", F.coalesce(lead_num, F.lit(-math.inf)))
-    splits = [-math.inf, *cuts, math.inf]
-    return Bucketizer(splits=splits, inputCol="_lead", outputCol=out).transform(staged).drop("_lead")
+    return _cut(df, lead, range_cuts(df.select(lead.alias("_lead")), "_lead", ranges), out)
 
 
 def _size_in_bytes(df: DataFrame) -> int:
@@ -106,13 +113,36 @@ def default_ranges(df: DataFrame) -> int:
     return max(floor, math.ceil(_size_in_bytes(df) / target))
 
 
-def in_order(df: DataFrame, order_by: list[str], partitions: int | None = None) -> DataFrame:
-    """``df`` sorted over all its partitions, with each row's ``_place``.  Write it before it is numbered."""
+#: A range with so many times its share of the rows is crowded by a single value.
+CROWDED = 4
+
+
+def _by_known_values(df: DataFrame, column: str, known: DataFrame, partitions: int) -> DataFrame | None:
+    """``df`` partitioned by ranges of ``column`` that are cut from ``known``; None if one value would crowd a range."""
+    lead = _as_sortable_double(known.schema[column].dataType, F.col(column))
+    if lead is None or partitions < 2:
+        return None
+    tops = _range_tops(known.select(lead.alias("_lead")), "_lead", partitions)
+    if not tops or max(rows for _, rows in tops) > max(1000, CROWDED * sum(rows for _, rows in tops) / partitions):
+        return None
+    cuts = sorted({top for top, _ in tops if not math.isinf(top)})[: partitions - 1]
+    return _cut(df, lead, cuts, "_range").repartitionById(partitions, F.col("_range").cast("int")).drop("_range")
+
+
+def in_order(df: DataFrame, order_by: list[str], partitions: int | None = None, known: DataFrame | None = None) -> DataFrame:
+    """``df`` sorted over all its partitions, with each row's ``_place``.  Write it before it is numbered.
+
+    To find the partitions' boundaries, Spark computes ``df`` once more.  Where that
+    costs much, ``known`` can give about the same values of the first ordering column.
+    """
     if not order_by:
         raise ValueError("order_by must name at least one column")
     order = [F.col(c).asc_nulls_first() for c in order_by]
-    placed = df.repartitionByRange(partitions or default_ranges(df), *order).sortWithinPartitions(*order)
-    return placed.withColumn("_place", F.monotonically_increasing_id())
+    partitions = partitions or default_ranges(df)
+    ranged = None if known is None else _by_known_values(df, order_by[0], known, partitions)
+    if ranged is None:
+        ranged = df.repartitionByRange(partitions, *order)
+    return ranged.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
 
 
 def number_places(placed: DataFrame, key: str, start: int = 1, key_type: str = "long") -> DataFrame:

@@ -171,8 +171,8 @@ def fact_lines(
     if calendar_rows is not None and calendar_rows <= CALENDAR_BROADCAST_DAYS:
         cal = F.broadcast(cal)
     heads = (
-        stg_orders.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-        .select("order_id", "customer_id", date_key(F.col("order_date")).alias("date_sk"), *order_cols)
+        stg_orders.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull())
+        .select("order_id", "customer_id", date_key(F.col("order_date").cast("date")).alias("date_sk"), *order_cols)
         .join(cal, "date_sk")
         .join(customers.select("customer_id", *customer_cols), "customer_id")
     )
@@ -188,18 +188,19 @@ def fact_lines(
 def validate_fact(fact: DataFrame) -> None:
     """Every key filled, and sale_sk exactly 1 to n.
 
-    Each task marks the keys it reads in bitmaps of 32,768 keys; only these are
-    shuffled and put together, never rows.  Measures may be null, as in the source lines.
+    Each task marks the keys it reads in words of 64 bits; only these are shuffled
+    and put together, never rows.  Measures may be null, as in the source lines.
     """
-    marked = fact.groupBy(F.bitmap_bucket_number("sale_sk").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("sale_sk")).alias("keys"),
+    bit = F.expr("shiftleft(1L, cast(sale_sk & 63 as int))")
+    marked = fact.groupBy(F.shiftright("sale_sk", 6).alias("word")).agg(
+        F.bit_or(bit).alias("keys"),
         F.count(F.lit(1)).alias("rows"),
         F.min("sale_sk").alias("low"),
         F.max("sale_sk").alias("high"),
-        *[F.count(F.when(F.col(c).isNull(), True)).alias(c) for c in FACT_KEYS],
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in FACT_KEYS],
     )
     row = marked.agg(
-        F.sum("rows").alias("rows"), F.sum(F.bitmap_count("keys")).alias("keys"), F.min("low").alias("low"), F.max("high").alias("high"), *[F.sum(c).alias(c) for c in FACT_KEYS]
+        F.sum("rows").alias("rows"), F.sum(F.bit_count("keys")).alias("keys"), F.min("low").alias("low"), F.max("high").alias("high"), *[F.sum(c).alias(c) for c in FACT_KEYS]
     ).first()
     n, bad = row["rows"] or 0, {c: row[c] for c in FACT_KEYS if row[c]}
     if bad or (n and (row["low"], row["high"], row["keys"]) != (1, n, n)):
@@ -226,7 +227,7 @@ def build_fact(
     scratch = store.scratch_path("fact_lines")
     lines = fact_lines(stg_items, stg_orders, dim_customer, dim_product, dim_date, calendar_rows=calendar_rows)
     try:
-        placed = in_order(lines.select(*FACT_ORDER), FACT_ORDER).drop("order_item_id")
+        placed = in_order(lines.select(*FACT_ORDER), FACT_ORDER, known=stg_items).drop("order_item_id")
         placed.write.options(**PACKED).parquet(scratch)
         fact = number_places(spark.read.parquet(scratch), "sale_sk")
         fact = fact.withColumn("line_total", line_total(F.col("quantity"), F.col("unit_price"))).select(*FACT_COLUMNS)

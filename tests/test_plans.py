@@ -1,6 +1,9 @@
 """Physical plans: no row-at-a-time Python, no pair explosions, no one-task windows over tables."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from starload.operators.keys import assign_dense_keys, default_ranges, in_order
 from starload.operators.merge import known_keys
@@ -41,6 +44,31 @@ def test_dense_keys_need_no_window_and_no_single_task(spark, sf001):
     assert "Window" not in numbered and "SinglePartition" not in numbered
 
 
+def test_known_values_save_computing_the_rows_for_boundaries(spark):
+    ids = spark.range(0, 20_000, numPartitions=4).select((F.col("id") * 7919 % 20_000).alias("k"))
+    order = ["k", "v"]
+
+    def placed(known):
+        read = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+
+        rows = in_order(ids.withColumn("v", F.lit(1)).mapInArrow(counted, "k long, v int"), order, 6, known).collect()
+        return read.value, [r["k"] for r in sorted(rows, key=lambda r: r["_place"])], len({r["_place"] >> 33 for r in rows})
+
+    assert placed(ids) == (20_000, list(range(20_000)), 6)
+
+
+def test_a_frequent_value_does_not_crowd_a_range(spark):
+    rows = spark.range(40_000).select(F.when(F.col("id") % 10 < 9, 5).otherwise(F.col("id")).alias("k"), F.col("id").alias("v"))
+    placed = in_order(rows, ["k", "v"], 8, rows).select("k", "v", "_place").collect()
+    assert [(r["k"], r["v"]) for r in sorted(placed, key=lambda r: r["_place"])] == sorted((r["k"], r["v"]) for r in placed)
+    assert max(Counter(r["_place"] >> 33 for r in placed).values()) < 15_000
+
+
 def formatted(df) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
