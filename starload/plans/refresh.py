@@ -184,18 +184,34 @@ def load_warehouse_second_batch(spark: SparkSession, source_dir: str, root: str
 SALE = [c for c in FACT_COLUMNS if c != "sale_sk"]
 
 
+def order_months(fact: DataFrame) -> DataFrame:
+    """One row per month and order: how many sales it has there, their revenue, and a digest of them.
+
+    The digest adds up a 64-bit hash of each sale, its halves apart, so it depends
+    on every value and on how often a sale occurs, but not on the order of rows.
+    """
+    sale = F.xxhash64(*SALE)
+    return fact.groupBy(F.floor(F.col("date_sk") / 100).cast("int").alias("_month"), "order_id").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.sum("line_total").alias("revenue"),
+        F.sum(sale.bitwiseAND(F.lit((1 << 32) - 1))).alias("low"),
+        F.sum(F.shiftrightunsigned(sale, 32)).alias("high"),
+    )
+
+
 def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
     """Revenue per month in two versions of the fact, and the orders that make the difference.
 
     An order is added or removed if only one version has rows of it in the month,
-    and changed if both have but the rows, or how often each occurs, differ.
+    and changed if both have but the rows, or how often each occurs, differ.  Each
+    version is first reduced to a row per month and order, and these are compared.
     """
-    rows = row_changes(before, after, SALE).withColumn("_month", F.floor(F.col("date_sk") / 100).cast("int"))
-    orders = rows.groupBy("_month", "order_id").agg(
+    one, other = order_months(before), order_months(after)
+    orders = row_changes(one, other, one.columns).groupBy("_month", "order_id").agg(
         F.sum("times_before").alias("_before"),
         F.sum("times_after").alias("_after"),
         F.max(F.col("times_before") != F.col("times_after")).alias("_differs"),
-        *[F.sum(F.col("line_total") * F.col(f"times_{v}")).alias(f"_revenue_{v}") for v in ("before", "after")],
+        *[F.sum(F.when(F.col(f"times_{v}") > 0, F.col("revenue"))).alias(f"_revenue_{v}") for v in ("before", "after")],
     )
     return orders.groupBy("_month").agg(
         *[F.coalesce(F.sum(f"_revenue_{v}"), F.lit(0)).cast(MONEY).alias(f"revenue_{v}") for v in ("before", "after")],

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.versions import history, latest_rows, replace_by_key
 from starload.plans import history as past
-from starload.plans.refresh import SALE, fact_change_feed, load_warehouse_second_batch, night_sources, nightly_runs, restated_months, two_loads
+from starload.plans.refresh import SALE, fact_change_feed, load_warehouse_second_batch, night_sources, nightly_runs, order_months, restated_months, two_loads
 from starload.plans.dimensions import merge_dim_customer_batches
 from starload.session import new_run_root
 from starload.sources.files import read_source
@@ -70,6 +70,16 @@ def test_repeats_and_moves_count_as_changes(spark):
     assert got == {(2026, 1): (Decimal("12.00"), Decimal("12.00"), 0, 1, 2), (2026, 2): (Decimal("0.00"), Decimal("3.00"), 1, 0, 0)}
 
 
+def test_versions_are_compared_by_order_and_not_by_sale(spark):
+    def fact(products):
+        rows = [(i, 20260105, 1, product, 1, 1, Decimal("2.00"), Decimal("2.00")) for i, product in enumerate(products)]
+        return spark.createDataFrame(rows, "sale_sk long, date_sk int, customer_sk int, product_sk int, order_id long, quantity int, unit_price decimal(12,2), line_total decimal(14,2)")
+
+    # Each has the same number of sales and revenue; only the last two hold the same sales.
+    versions = [order_months(fact(p)).collect() for p in ([1, 1, 2, 2], [1, 2, 2, 2], [3, 1, 2, 4], [4, 3, 2, 1])]
+    assert [len(v) for v in versions] == [1, 1, 1, 1] and len({v[0] for v in versions}) == 3
+
+
 def test_change_feed_adds_up_to_the_last_fact(spark, small):
     root = new_run_root(spark, "test_feed")
     feed = fact_change_feed(spark, small, nights=3, root=root)
